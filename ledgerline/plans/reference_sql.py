@@ -1,0 +1 @@
+"""DuckDB SQL stating what the jobs return, used to check them (filled in below)."""
