@@ -40,7 +40,13 @@ _BY_DAY = 6
 
 def insights_report(days: DataFrame) -> DataFrame:
     """Totals, top category, top product, date range and peak day as one row."""
-    grouped = days.groupingSets(
+    return report_from_totals(report_totals(days))
+
+
+def report_totals(days: DataFrame) -> DataFrame:
+    """Rows, units and exact revenue per category, per (product_id, category) and
+    per day, in one aggregation over three grouping sets (gid tells them apart)."""
+    return days.groupingSets(
         [["category"], ["product_id", "category"], ["date"]], "category", "product_id", "date"
     ).agg(
         F.grouping_id().alias("gid"),
@@ -48,6 +54,10 @@ def insights_report(days: DataFrame) -> DataFrame:
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.sum(exact_money(F.col("sales_amount"))).alias("revenue"),
     )
+
+
+def report_from_totals(grouped: DataFrame) -> DataFrame:
+    """The one report row from report_totals' output."""
     gid = F.col("gid")
     cat_key = desc_nulls_last_key(F.col("revenue"), F.col("category"))
     prod_key = desc_nulls_last_key(F.col("revenue"), F.col("product_id"), F.col("category"))
