@@ -59,7 +59,7 @@ def normalized_day(date_text: Column) -> Column:
     )
     offset = _group(date_text, 7)
     # Shift the wall-clock time to UTC: subtract the offset.
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), -_offset_minutes(offset))
+    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(offset))
     timed_value = F.to_date(utc)
 
     day = (

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ledgerline.functions.dates import normalized_day
 from ledgerline.sources.schema import SALES_COLUMNS
@@ -57,7 +58,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     return wide.select("rows", per_column).select("p.column_name", "rows", "p.nulls", "p.blanks")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC); Spark has no built-in for it."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
