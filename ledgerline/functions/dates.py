@@ -22,44 +22,44 @@ _DAY_ONLY = r"^\s*(\d{4}(?:-\d{1,2}){0,2})\s*$"
 _DAY_TIME = (
     r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?[ T]"
     r"([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d)(?:\.\d{1,9})?)?"
-    r"\s*(Z|[+-](?:0?\d|1[0-8])(?::?[0-5]\d)?)?\s*$"
+    r"\s*(?:Z|([+-])(0?\d|1[0-8])(?::?([0-5]\d))?)?\s*$"
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, _DAY_TIME, idx), F.lit(""))
+def _number(text: Column, idx: int) -> Column:
+    """A numeric group of the day-and-time pattern; null when it did not take part."""
+    return F.regexp_extract(text, _DAY_TIME, idx).try_cast("int")
 
 
-def _offset_minutes(offset: Column) -> Column:
-    """Minutes east of UTC for 'Z', '+05', '-05:00' or '+0530'; 0 when absent."""
-    digits = F.regexp_replace(offset, r"[^0-9]", "")
-    hours = F.substring(F.lpad(digits, 4, "0"), 1, 2).cast("int")
-    minutes = F.substring(F.lpad(digits, 4, "0"), 3, 2).cast("int")
-    # '+5' and '+05' are hours; '+0530' is hours and minutes.
-    hours = F.when(F.length(digits) <= 2, digits.cast("int")).otherwise(hours)
-    minutes = F.when(F.length(digits) <= 2, F.lit(0)).otherwise(minutes)
-    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    return F.when((offset.isNull()) | (offset == "Z"), F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+def _offset_minutes(date_text: Column) -> Column:
+    """Minutes east of UTC of the offset ('Z' or none: 0; '-05:00': -300; '+0530': 330).
+
+    Sign, hours and minutes are separate groups, each read once, which keeps the
+    generated code small.
+    """
+    sign = F.when(F.regexp_extract(date_text, _DAY_TIME, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours = F.coalesce(_number(date_text, 8), F.lit(0))
+    minutes = F.coalesce(_number(date_text, 9), F.lit(0))
+    return sign * (hours * 60 + minutes)
 
 
 def normalized_day(date_text: Column) -> Column:
     """The 'yyyy-MM-dd' UTC business day of a date text, or null."""
-    day_only = F.nullif(F.regexp_extract(date_text, _DAY_ONLY, 1), F.lit(""))
+    day_only = F.regexp_extract(date_text, _DAY_ONLY, 1)
     # Days without a time: the date cast reads 'yyyy', 'yyyy-M' and 'yyyy-M-d',
     # rejects impossible days and does not depend on the session zone.
     plain_value = day_only.try_cast("date")
 
     local = F.try_make_timestamp_ntz(
-        _group(date_text, 1).cast("int"),
-        F.coalesce(_group(date_text, 2).cast("int"), F.lit(1)),
-        F.coalesce(_group(date_text, 3).cast("int"), F.lit(1)),
-        _group(date_text, 4).cast("int"),
-        _group(date_text, 5).cast("int"),
-        F.coalesce(_group(date_text, 6).cast("int"), F.lit(0)),
+        _number(date_text, 1),
+        F.coalesce(_number(date_text, 2), F.lit(1)),
+        F.coalesce(_number(date_text, 3), F.lit(1)),
+        _number(date_text, 4),
+        _number(date_text, 5),
+        F.coalesce(_number(date_text, 6), F.lit(0)),
     )
-    offset = _group(date_text, 7)
     # Shift the wall-clock time to UTC: subtract the offset.
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(offset))
+    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(date_text))
     timed_value = F.to_date(utc)
 
     day = (

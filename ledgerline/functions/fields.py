@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (possibly unclosed) or everything up to the next comma.
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)'
+# One field after its leading comma (the line is given one in front): a quoted
+# run (possibly unclosed) or everything up to the next comma. Every match
+# starts with a comma, so empty fields never produce empty matches.
+_FIELD = r',("[^"]*(?:""[^"]*)*"?|[^,]*)'
 
 # A decimal number: sign, digits, optional point and fraction, optional exponent.
 _DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
@@ -29,18 +31,32 @@ def strip_final_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the raw field tokens of a line (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(token: Column) -> Column:
-    """A token's text: surrounding quotes removed, doubled quotes undone, '' as null."""
+    """A token's text: surrounding quotes removed, doubled quotes undone."""
     inner = F.regexp_replace(F.regexp_replace(token, r'^"(.*?)"?$', "$1"), '""', '"')
-    return F.nullif(F.when(token.startswith('"'), inner).otherwise(token), F.lit(""))
+    return F.when(token.startswith('"'), inner).otherwise(token)
 
 
-def field(tokens: Column, position: int) -> Column:
-    """Field at a 1-based position, null when absent or empty."""
-    return unquote(F.get(tokens, position - 1))
+def field_texts(line: Column) -> Column:
+    """Array of a line's field texts: quotes removed, an empty field as null.
+
+    The line is split once; each token is cleaned by a lambda over the array, so
+    the split is never repeated per field.
+    """
+    texts = F.transform(split_fields(line), unquote)
+    return F.transform(texts, lambda t: F.when(t != "", t))
+
+
+def field(fields: Column, position: int) -> Column:
+    """Field at a 1-based position of field_texts' array, null when absent or empty.
+
+    element_at (not a plain item extraction) keeps the optimizer from copying the
+    line split into every field's expression.
+    """
+    return F.try_element_at(fields, F.lit(position))
 
 
 def read_amount(text: Column) -> Column:

@@ -8,7 +8,7 @@ Money is summed as DECIMAL(28,6), as the jobs do, so totals are exact.
 _DAY_TIME = (
     r"^\s*(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?[ T]"
     r"([01]?\d|2[0-3]):([0-5]?\d)(?::([0-5]?\d)(?:\.\d{1,9})?)?"
-    r"\s*(Z|[+-](?:0?\d|1[0-8])(?::?[0-5]\d)?)?\s*$"
+    r"\s*(?:Z|([+-])(0?\d|1[0-8])(?::?([0-5]\d))?)?\s*$"
 )
 _DAY_ONLY = r"^\s*(\d{4})(?:-(\d{1,2}))?(?:-(\d{1,2}))?\s*$"
 
@@ -18,14 +18,10 @@ def _g(pattern: str, i: int, col: str = "date") -> str:
 
 
 def _offset_minutes(col: str) -> str:
-    off = _g(_DAY_TIME, 7, col)
-    digits = f"regexp_replace({off}, '[^0-9]', '', 'g')"
+    sign = f"(CASE WHEN {_g(_DAY_TIME, 7, col)} = '-' THEN -1 ELSE 1 END)"
     return (
-        f"(CASE WHEN {off} IS NULL OR {off} = 'Z' THEN 0 "
-        f"ELSE (CASE WHEN starts_with({off}, '-') THEN -1 ELSE 1 END) * "
-        f"(CASE WHEN length({digits}) <= 2 THEN CAST({digits} AS INTEGER) * 60 "
-        f"ELSE CAST(substr(lpad({digits}, 4, '0'), 1, 2) AS INTEGER) * 60 "
-        f"+ CAST(substr(lpad({digits}, 4, '0'), 3, 2) AS INTEGER) END) END)"
+        f"({sign} * (coalesce(CAST({_g(_DAY_TIME, 8, col)} AS INTEGER), 0) * 60 "
+        f"+ coalesce(CAST({_g(_DAY_TIME, 9, col)} AS INTEGER), 0)))"
     )
 
 
@@ -447,7 +443,7 @@ FROM pts GROUP BY category
 
 # ---- the dropped files -------------------------------------------------------------------
 
-_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)'
+_FIELD = r',("[^"]*(?:""[^"]*)*"?|[^,]*)'
 
 
 def _unquote(tok: str) -> str:
@@ -470,7 +466,7 @@ FEED_FIELDS = f"""
 SELECT file_name, line_no, line, len(tok) AS nf,
        {_unquote('tok[1]')} AS f1, {_unquote('tok[2]')} AS f2, {_unquote('tok[3]')} AS f3,
        {_unquote('tok[4]')} AS f4, {_unquote('tok[5]')} AS f5
-FROM (SELECT *, regexp_extract_all(t, '{_FIELD}', 1) AS tok
+FROM (SELECT *, regexp_extract_all(',' || t, '{_FIELD}', 1) AS tok
       FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM feed_lines)
       WHERE line_no > 1 AND t <> '')
 """

@@ -17,7 +17,7 @@ from ledgerline.functions.fields import (
     field,
     read_amount,
     read_quantity,
-    split_fields,
+    field_texts,
     strip_final_cr,
 )
 from ledgerline.sources.schema import SALES_COLUMNS
@@ -28,12 +28,12 @@ _TOKENS = "_tokens"
 
 def data_lines(feed_lines: DataFrame) -> DataFrame:
     """Lines that hold data: every file's line 1 is its header and is skipped,
-    whatever it holds, and empty lines are skipped. Adds the tokenized fields."""
+    whatever it holds, and empty lines are skipped. Adds the array of field texts."""
     text = strip_final_cr(F.col("line"))
     return (
         feed_lines.where((F.col("line_no") > 1) & (text != ""))
         .withColumn(_TEXT, text)
-        .withColumn(_TOKENS, split_fields(F.col(_TEXT)))
+        .withColumn(_TOKENS, field_texts(F.col(_TEXT)))
     )
 
 
@@ -78,17 +78,22 @@ def line_problems(feed_lines: DataFrame) -> DataFrame:
     """
     lines = data_lines(feed_lines)
     tokens = F.col(_TOKENS)
-    texts = [field(tokens, i) for i in range(1, 6)]
+    # Field texts first, as columns, so each is extracted once per line.
+    fields = lines.select(
+        "file_name", "line_no", "line", F.size(tokens).alias("_nf"),
+        *[field(tokens, i).alias(f"_f{i}") for i in range(1, 6)],
+    )
+    texts = [F.col(f"_f{i}") for i in range(1, 6)]
     amount_text, quantity_text, date_text = texts[2], texts[3], texts[4]
     checks = [
-        ("field_count", F.size(tokens) != 5),
+        ("field_count", F.col("_nf") != 5),
         ("missing", F.greatest(*[t.isNull().cast("int") for t in texts]) == 1),
         ("amount", amount_text.isNotNull() & read_amount(amount_text).isNull()),
         ("quantity", quantity_text.isNotNull() & read_quantity(quantity_text).isNull()),
         ("date", date_text.isNotNull() & normalized_day(date_text).isNull()),
     ]
     flags = [F.when(cond, F.lit(name)) for name, cond in checks]
-    return lines.select(
+    return fields.select(
         "file_name",
         "line_no",
         "line",
@@ -97,5 +102,15 @@ def line_problems(feed_lines: DataFrame) -> DataFrame:
 
 
 def quarantine(feed_lines: DataFrame) -> DataFrame:
-    """Data lines that load with a lost or unreadable value, and why."""
-    return line_problems(feed_lines).where(F.col("problems") != "")
+    """Data lines that load with a lost or unreadable value, and why.
+
+    The problem list is passed through a one-element explode before the filter:
+    the optimizer cannot push a filter on a generated column below the
+    generator, so each line is parsed once rather than once for the filter and
+    again for the output.
+    """
+    problems = line_problems(feed_lines)
+    once = problems.select(
+        "file_name", "line_no", "line", F.explode(F.array(F.col("problems"))).alias("problems")
+    )
+    return once.where(F.col("problems") != "")
