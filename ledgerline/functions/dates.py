@@ -62,12 +62,21 @@ def normalized_day(date_text: Column) -> Column:
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(date_text))
     timed_value = F.to_date(utc)
 
+    # Fast path for the common 'yyyy-MM-dd' text: a length check and two
+    # character tests, then the date cast; a valid text is its own normal form.
+    canonical = (
+        (F.length(date_text) == 10)
+        & (F.substring(date_text, 5, 1) == "-")
+        & (F.substring(date_text, 8, 1) == "-")
+        & (F.substring(date_text, 1, 1).between("0", "9"))
+    )
+    fast = F.when(date_text.try_cast("date").isNotNull(), date_text)
     day = (
         F.when(date_text.rlike(_DAY_ONLY), plain_value)
         .when(date_text.rlike(_DAY_TIME), timed_value)
         .otherwise(F.lit(None).cast("date"))
     )
-    return day.cast("string")
+    return F.when(canonical, fast).otherwise(day.cast("string"))
 
 
 def normalized_day_strict(date_text: Column) -> Column:

@@ -41,13 +41,15 @@ def unquote(token: Column) -> Column:
 
 
 def field_texts(line: Column) -> Column:
-    """Array of a line's field texts: quotes removed, an empty field as null.
+    """Array of a line's field texts with quotes removed.
 
-    The line is split once; each token is cleaned by a lambda over the array, so
-    the split is never repeated per field.
+    The line is split once, so the split is never repeated per field; an empty
+    field stays an empty text and field() reads it as null. Lines without a
+    double quote (nearly all) take a plain split on commas; only quoted lines go
+    through the field pattern and the unquoting.
     """
-    texts = F.transform(split_fields(line), unquote)
-    return F.transform(texts, lambda t: F.when(t != "", t))
+    quoted = F.transform(split_fields(line), unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def field(fields: Column, position: int) -> Column:
@@ -56,7 +58,7 @@ def field(fields: Column, position: int) -> Column:
     element_at (not a plain item extraction) keeps the optimizer from copying the
     line split into every field's expression.
     """
-    return F.try_element_at(fields, F.lit(position))
+    return F.nullif(F.try_element_at(fields, F.lit(position)), F.lit(""))
 
 
 def read_amount(text: Column) -> Column:

@@ -1,9 +1,12 @@
 """Money sums, guarded division and tie-breaking rank keys.
 
 Amounts are doubles. Summing doubles gives a total that depends on the order
-rows meet in, so it changes with partitioning. Each amount is instead cast to a
-decimal with six fractional digits, summed exactly and cast back: the total is
-the same on one core or a thousand executors.
+rows meet in, so it changes with partitioning. Each amount is instead split
+into whole dollars and millionths of a dollar, two 64-bit integers whose sums
+are exact (and, under ANSI mode, fail loudly rather than wrap on overflow);
+the two sums are combined per group as a decimal. The total is the same on one
+core or a thousand executors, and the hot loop stays on primitive longs, about
+as cheap as a double sum and far cheaper than a decimal one.
 """
 
 from __future__ import annotations
@@ -20,24 +23,44 @@ def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+_MICROS = 1_000_000
+
+
 def exact_money(x: Column) -> Column:
     """An amount as a decimal; NaN and infinity become null."""
     return F.when(finite(x), x.cast(MONEY_TYPE))
 
 
-def money_sum(x: Column) -> Column:
-    """Exact sum of non-null amounts as double; null when there is none."""
-    return F.sum(exact_money(x)).cast("double")
+def whole_part(x: Column) -> Column:
+    """floor(amount) as a long; null for null, NaN or infinity."""
+    return F.when(finite(x), F.floor(x).cast("long"))
+
+
+def micro_part(x: Column) -> Column:
+    """The amount's fraction above floor(amount), in millionths (0 .. 1,000,000)."""
+    return F.when(finite(x), F.round((x - F.floor(x)) * F.lit(float(_MICROS))).cast("long"))
+
+
+def combine_parts(whole_sum: Column, micro_sum: Column) -> Column:
+    """Exact decimal total from the two long sums."""
+    return (
+        whole_sum.cast("decimal(38,6)") + (micro_sum.cast("decimal(38,0)") / F.lit(_MICROS)).cast("decimal(38,6)")
+    ).cast("decimal(38,6)")
 
 
 def money_sum_decimal(x: Column) -> Column:
-    """Exact sum of non-null amounts, kept as a decimal for later arithmetic."""
-    return F.sum(exact_money(x))
+    """Exact sum of the non-null amounts as a decimal; null when there is none."""
+    return combine_parts(F.sum(whole_part(x)), F.sum(micro_part(x)))
+
+
+def money_sum(x: Column) -> Column:
+    """Exact sum of non-null amounts as double; null when there is none."""
+    return money_sum_decimal(x).cast("double")
 
 
 def money_mean(x: Column) -> Column:
     """Mean of the non-null amounts: exact sum over their count."""
-    return F.try_divide(F.sum(exact_money(x)).cast("double"), F.count(exact_money(x)))
+    return F.try_divide(money_sum(x), F.count(whole_part(x)))
 
 
 def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:

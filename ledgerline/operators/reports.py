@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import currency, percent, whole_count
-from ledgerline.functions.money import desc_nulls_last_key, exact_money
+from ledgerline.functions.money import desc_nulls_last_key, money_sum_decimal
 from ledgerline.operators.ranking import top_products
 from ledgerline.operators.summaries import category_performance, category_share
 
@@ -52,7 +52,7 @@ def report_totals(days: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(exact_money(F.col("sales_amount"))).alias("revenue"),
+        money_sum_decimal(F.col("sales_amount")).alias("revenue"),
     )
 
 
@@ -111,7 +111,7 @@ def sales_totals(df: DataFrame) -> DataFrame:
     """Rows, revenue, units and revenue per row over the whole table; zeros when empty."""
     agg = df.agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(exact_money(F.col("sales_amount"))).alias("_rev"),
+        money_sum_decimal(F.col("sales_amount")).alias("_rev"),
         F.sum(F.col("quantity").cast("long")).alias("_units"),
     )
     revenue = F.coalesce(F.col("_rev").cast("double"), F.lit(0.0))
@@ -208,7 +208,7 @@ def category_day_cube(days: DataFrame) -> DataFrame:
     cube = days.cube("date", "category").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("transactions"),
-        F.sum(exact_money(F.col("sales_amount"))).cast("double").alias("sales"),
+        money_sum_decimal(F.col("sales_amount")).cast("double").alias("sales"),
     )
     level = (
         F.when(F.col("gid") == 0, "day_category")

@@ -68,8 +68,7 @@ def heavy_hitter_products(df: DataFrame, share: float = 0.01, counters: int = 20
         if len(counts) > counters:
             cut = counts.nlargest(counters + 1).iloc[-1]
             counts = counts[counts > cut] - cut
-        out = counts.astype("int64").rename_axis("product_id").reset_index(name="n")
-        yield out[["product_id", "n"]]
+        yield pd.DataFrame({"product_id": counts.index.astype(object), "n": counts.to_numpy().astype("int64")})
 
     total = df.select(F.count(F.lit(1))).scalar()
     local = df.select("product_id").mapInPandas(summarize, "product_id string, n long")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import normalized_day
-from ledgerline.functions.money import money_mean, money_sum, safe_ratio
+from ledgerline.functions.money import money_mean, money_sum, money_sum_decimal, safe_ratio
 
 
 def with_days(df: DataFrame) -> DataFrame:
@@ -180,8 +180,8 @@ def refund_summary(df: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.count(F.when((amt < 0) & finite_amt, F.lit(1))).alias("refunds"),
-            F.sum(F.when((amt < 0) & finite_amt, amt.cast("decimal(28,6)"))).alias("_r"),
-            F.sum(F.when((amt > 0) & finite_amt, amt.cast("decimal(28,6)"))).alias("_g"),
+            money_sum_decimal(F.when(amt < 0, amt)).alias("_r"),
+            money_sum_decimal(F.when(amt > 0, amt)).alias("_g"),
         )
         .select(
             "category",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import exact_money
+from ledgerline.functions.money import money_sum_decimal
 from ledgerline.operators.summaries import category_trends
 
 TREND_ORIGIN = "2023-01-01"
@@ -24,7 +24,7 @@ def _per_day(days: DataFrame) -> DataFrame:
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("daily_transactions"),
-            F.coalesce(F.sum(exact_money(F.col("sales_amount"))), F.lit(0).cast("decimal(38,6)")).alias("_sales"),
+            F.coalesce(money_sum_decimal(F.col("sales_amount")), F.lit(0).cast("decimal(38,6)")).alias("_sales"),
         )
     )
 

@@ -168,14 +168,14 @@ def live_category_performance(
 ) -> StreamingQuery:
     """Keep the category performance table current (sums and counts in the state
     store; means derived from them when the table is published)."""
-    from ledgerline.functions.money import exact_money
+    from ledgerline.functions.money import money_sum_decimal, whole_part
 
     rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch)
     agg = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        F.sum(exact_money(F.col("sales_amount"))).alias("_sales"),
-        F.count(exact_money(F.col("sales_amount"))).alias("_n_sales"),
+        money_sum_decimal(F.col("sales_amount")).alias("_sales"),
+        F.count(whole_part(F.col("sales_amount"))).alias("_n_sales"),
         F.count("quantity").alias("_n_qty"),
     )
 
