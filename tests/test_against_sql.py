@@ -98,3 +98,34 @@ def test_matches_sql_on_odd_rows(spark, name):
         pytest.skip("no odd-rows tables next to the scale folders")
     job, sql, ordered = CASES[name]
     assert_same(job(spark, odd).collect(), duck(odd).sql(sql).fetchall(), ordered=ordered, label=name)
+
+
+def test_redeliveries_found_at_larger_scale(spark):
+    """sf0.01 holds no re-delivered file; sf0.1 does."""
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    want = duck(folder).sql(R.REDELIVERED_FILES_SQL).fetchall()
+    assert len(want) > 0
+    assert_same(feed_jobs.redelivered_files(spark, folder).collect(), want, label="redelivered_files")
+
+
+def test_redelivery_needs_every_line_equal(spark):
+    # Made-up landing files: b repeats a, c differs from a in one line, d repeats a
+    # but arrives at the same moment as a (so it is not strictly later).
+    import datetime as dt
+
+    from ledgerline.operators.feeds import redelivered_files
+
+    t0 = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame(
+        [("a", t0, "web"), ("b", t0 + dt.timedelta(days=1), "web"), ("c", t0 + dt.timedelta(days=2), "web"),
+         ("d", t0, "app"), ("e", t0 + dt.timedelta(days=3), "app")],
+        "file_name string, arrived_at timestamp, source string",
+    )
+    body = ["h", "x,1", "y,2"]
+    lines = [(f, i + 1, t) for f in ("a", "b", "d", "e") for i, t in enumerate(body)]
+    lines += [("c", 1, "h"), ("c", 2, "x,1"), ("c", 3, "y,3")]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = sorted((r.file_name, r.original_file) for r in redelivered_files(files, df).collect())
+    assert got == [("b", "a"), ("e", "a")]
