@@ -26,44 +26,16 @@ _DAY_TIME = (
 )
 
 
-def _number(text: Column, idx: int) -> Column:
-    """A numeric group of the day-and-time pattern; null when it did not take part."""
-    return F.regexp_extract(text, _DAY_TIME, idx).try_cast("int")
-
-
-def _offset_minutes(date_text: Column) -> Column:
-    """Minutes east of UTC of the offset ('Z' or none: 0; '-05:00': -300; '+0530': 330).
-
-    Sign, hours and minutes are separate groups, each read once, which keeps the
-    generated code small.
-    """
-    sign = F.when(F.regexp_extract(date_text, _DAY_TIME, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.coalesce(_number(date_text, 8), F.lit(0))
-    minutes = F.coalesce(_number(date_text, 9), F.lit(0))
-    return sign * (hours * 60 + minutes)
+# The nine groups of _DAY_TIME joined by '|': one pattern match per text.
+_GROUPS = "|".join(f"${i}" for i in range(1, 10))
 
 
 def normalized_day(date_text: Column) -> Column:
-    """The 'yyyy-MM-dd' UTC business day of a date text, or null."""
-    day_only = F.regexp_extract(date_text, _DAY_ONLY, 1)
-    # Days without a time: the date cast reads 'yyyy', 'yyyy-M' and 'yyyy-M-d',
-    # rejects impossible days and does not depend on the session zone.
-    plain_value = day_only.try_cast("date")
+    """The 'yyyy-MM-dd' UTC business day of a date text, or null.
 
-    local = F.try_make_timestamp_ntz(
-        _number(date_text, 1),
-        F.coalesce(_number(date_text, 2), F.lit(1)),
-        F.coalesce(_number(date_text, 3), F.lit(1)),
-        _number(date_text, 4),
-        _number(date_text, 5),
-        F.coalesce(_number(date_text, 6), F.lit(0)),
-    )
-    # Shift the wall-clock time to UTC: subtract the offset.
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(date_text))
-    timed_value = F.to_date(utc)
-
-    # Fast path for the common 'yyyy-MM-dd' text: a length check and two
-    # character tests, then the date cast; a valid text is its own normal form.
+    Canonical 'yyyy-MM-dd' texts take a short path (length and separator tests,
+    then the date cast); only other shapes reach the pattern matching.
+    """
     canonical = (
         (F.length(date_text) == 10)
         & (F.substring(date_text, 5, 1) == "-")
@@ -71,12 +43,53 @@ def normalized_day(date_text: Column) -> Column:
         & (F.substring(date_text, 1, 1).between("0", "9"))
     )
     fast = F.when(date_text.try_cast("date").isNotNull(), date_text)
+    return F.when(canonical, fast).otherwise(_other_shapes(date_text))
+
+
+def _other_shapes(date_text: Column) -> Column:
+    """normalized_day for any text (the general path)."""
+    # Days without a time: the date cast reads 'yyyy', 'yyyy-M' and 'yyyy-M-d',
+    # rejects impossible days and does not depend on the session zone.
+    day_only = F.regexp_extract(date_text, _DAY_ONLY, 1)
+    # With a time: one match rewrites the text as its groups joined by '|'. A
+    # text that does not match comes back unchanged.
+    rewritten = F.regexp_replace(date_text, _DAY_TIME, _GROUPS)
+    groups = F.split(rewritten, r"\|", -1)
+    timed = _timed_day(groups)
     day = (
-        F.when(date_text.rlike(_DAY_ONLY), plain_value)
-        .when(date_text.rlike(_DAY_TIME), timed_value)
+        F.when(day_only != "", day_only.try_cast("date"))
+        .when(rewritten != date_text, timed)
         .otherwise(F.lit(None).cast("date"))
     )
-    return F.when(canonical, fast).otherwise(day.cast("string"))
+    return day.cast("string")
+
+
+def _timed_day(groups: Column) -> Column:
+    """The UTC day from the nine groups: year, month, day, hour, minute, second,
+    offset sign, offset hours, offset minutes (absent groups are empty)."""
+
+    def number(i: int) -> Column:
+        # The pattern admits only digits here; an absent group is empty. A plain
+        # cast behind the emptiness test avoids try_cast's exception path.
+        text = F.get(groups, i)
+        return F.when(text != "", text.cast("int"))
+
+    # try_make_timestamp_ntz validates the calendar day and the time of day.
+    local = F.try_make_timestamp_ntz(
+        number(0),
+        F.coalesce(number(1), F.lit(1)),
+        F.coalesce(number(2), F.lit(1)),
+        number(3),
+        number(4),
+        F.coalesce(number(5), F.lit(0)),
+    )
+    sign = F.lit(1) - F.lit(2) * (F.get(groups, 6) == "-").cast("int")
+    offset = sign * (F.coalesce(number(7), F.lit(0)) * 60 + F.coalesce(number(8), F.lit(0)))
+    # Subtracting the offset shifts the wall-clock day by
+    # floor((minute of day - offset minutes) / 1440) days; seconds cannot cross
+    # midnight, as offsets are whole minutes.
+    shift = F.floor((number(3) * 60 + number(4) - offset) / F.lit(1440)).cast("int")
+    return F.date_add(local.cast("date"), shift)
 
 
 def normalized_day_strict(date_text: Column) -> Column:
