@@ -32,23 +32,18 @@ def _per_day(days: DataFrame) -> DataFrame:
 def cumulative_daily_sales(days: DataFrame) -> DataFrame:
     """Running revenue and row totals by day, in day order.
 
-    The running sums come from operators.running: range-partitioned by day with
-    per-task offsets, never one task holding every day.
+    The running sums are a window over the per-day table (one row per calendar
+    day with sales), which the calendar bounds to a few thousand rows however
+    many transactions there are. Revenue stays an exact decimal until output.
     """
-    from ledgerline.operators.running import running_sums
-
     daily = _per_day(days)
-    out = running_sums(
-        daily,
-        [F.col("date").asc()],
-        {"daily_transactions": "cumulative_transactions", "_sales": "_cum_sales"},
-    )
-    return out.select(
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
         "date",
         "daily_transactions",
         F.col("_sales").cast("double").alias("daily_sales"),
-        F.col("cumulative_transactions").cast("long").alias("cumulative_transactions"),
-        F.col("_cum_sales").cast("double").alias("cumulative_sales"),
+        F.sum("daily_transactions").over(upto).cast("long").alias("cumulative_transactions"),
+        F.sum("_sales").over(upto).cast("double").alias("cumulative_sales"),
     ).orderBy("date")
 
 
