@@ -61,23 +61,29 @@ def heavy_hitter_products(df: DataFrame, share: float = 0.01, counters: int = 20
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Exact counts of this task's rows, then the Misra-Gries prune: subtract
-        # the (k+1)-th largest count from all and keep what stays positive.
+        # the (k+1)-th largest count from all and keep what stays positive. The
+        # task's row count travels along under a null product id, so the table
+        # is read once.
         counts: pd.Series = pd.Series(dtype="int64")
+        rows = 0
         for b in batches:
+            rows += len(b)
             counts = counts.add(b["product_id"].dropna().value_counts(), fill_value=0)
         if len(counts) > counters:
             cut = counts.nlargest(counters + 1).iloc[-1]
             counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"product_id": counts.index.astype(object), "n": counts.to_numpy().astype("int64")})
+        ids = list(counts.index.astype(object)) + [None]
+        yield pd.DataFrame({"product_id": ids, "n": list(counts.to_numpy().astype("int64")) + [rows]})
 
-    total = df.select(F.count(F.lit(1))).scalar()
     local = df.select("product_id").mapInPandas(summarize, "product_id string, n long")
     merged = local.groupBy("product_id").agg(F.sum("n").alias("n"))
+    total = merged.where(F.col("product_id").isNull()).select(F.sum("n")).scalar()
+    products = merged.where(F.col("product_id").isNotNull())
     # Second prune over the merged counters keeps the error bound of one summary.
-    w = merged.orderBy(F.col("n").desc()).limit(counters + 1)
-    cut = w.select(F.when(F.count(F.lit(1)) > counters, F.min("n")).otherwise(F.lit(0))).scalar()
+    top = products.orderBy(F.col("n").desc()).limit(counters + 1)
+    cut = top.select(F.when(F.count(F.lit(1)) > counters, F.min("n")).otherwise(F.lit(0))).scalar()
     floor_ = total * F.lit(share) - total / F.lit(counters + 1)
-    kept = merged.select("product_id", (F.col("n") - cut).alias("est")).where(F.col("est") > 0)
+    kept = products.select("product_id", (F.col("n") - cut).alias("est")).where(F.col("est") > 0)
     slack = total / F.lit(counters + 1)
     return kept.where(F.col("est") >= floor_).select(
         "product_id",
