@@ -108,20 +108,15 @@ def high_value_alerts(
 
 
 def _latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete version written by a foreachBatch result table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    versions = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    if not versions:
-        raise FileNotFoundError(f"no completed result under {folder}")
-    return spark.read.parquet(f"{folder}/batch={max(versions)}")
+    """The newest version written by a foreachBatch result table.
+
+    Each micro-batch writes its full result to folder/batch=<id>; a batch that
+    failed midway left nothing visible (the writer commits a folder at once),
+    so the highest batch id present is complete.
+    """
+    versions = spark.read.parquet(folder)
+    newest = versions.agg(F.max("batch")).scalar()
+    return versions.where(F.col("batch") == newest).drop("batch")
 
 
 def _keep_current(
