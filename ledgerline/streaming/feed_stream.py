@@ -3,16 +3,18 @@
 The landing system appends one record per dropped file (file_name, arrived_at,
 source) to an arrivals folder as Parquet files; their text lines are in the
 feed_lines table. Each job reads the arrivals folder as a file stream (oldest
-files first), joins each micro-batch's files to their lines (a stream-static
-equi-join on file_name), parses them as the batch loader does and updates its
-output. Progress lives in a checkpoint folder on shared storage, so a job
+files first), finds each micro-batch's lines, parses them as the batch loader
+does and updates its output. The appending jobs (ingest, alerts) push the
+batch's file names into the line scan; the live aggregates join the stream to
+the lines (a stream-static equi-join) so Spark's state store keeps their
+totals. Progress lives in a checkpoint folder on shared storage, so a job
 stopped at any moment resumes where it stopped: a file's lines are never
 missed and never counted twice.
 
 Sinks are exactly-once: Spark's Parquet file sink (committed files are listed
 in its own log, so readers never see a half-written batch), or foreachBatch
 writes that overwrite a folder named by the batch id (a replayed batch
-rewrites the same folder).
+rewrites the same folder, and a folder appears only once fully written).
 """
 
 from __future__ import annotations
@@ -67,25 +69,56 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+# The most file records one micro-batch of the appending jobs takes by default;
+# it bounds the file-name list pushed into the line scan.
+FILES_PER_BATCH = 1000
+
+
+def batch_rows(batch_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Parsed rows of one micro-batch's files, with their arrival times.
+
+    The batch's file names (at most its maxFilesPerTrigger) are read to the
+    driver and pushed into the line scan as an IN filter, so Parquet skips the
+    row groups of all other files instead of scanning every stored line.
+    """
+    names = [r[0] for r in batch_files.select("file_name").distinct().collect()]
+    lines = feed_lines.where(F.col("file_name").isin(names))
+    rows = scan_feed(lines).withColumn("date", normalized_day(F.col("date")))
+    return F.broadcast(batch_files.select("file_name", "arrived_at")).join(rows, "file_name")
+
+
+def _append_batches(
+    spark: SparkSession, arrivals: str, checkpoint: str, files_per_batch: int, until_caught_up: bool, handle
+) -> StreamingQuery:
+    stream = arrivals_stream(spark, arrivals, files_per_batch)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    if until_caught_up:
+        return _run(writer.trigger(availableNow=True).start())
+    return writer.start()
+
+
 def ingest(
     spark: SparkSession,
     arrivals: str,
     feed_lines: DataFrame,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Append every arriving file's parsed rows to a Parquet sales table, exactly once.
 
-    With until_caught_up the job processes everything that has arrived and stops
-    (Trigger.AvailableNow); otherwise it keeps running and returns the live query.
+    Micro-batch <id> writes table/batch=<id>, replacing it if the batch is run
+    again after a failure, so each line lands once. With until_caught_up the job
+    processes everything that has arrived and stops (Trigger.AvailableNow);
+    otherwise it keeps running and returns the live query.
     """
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch).select(*INGEST_COLUMNS)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if until_caught_up:
-        return _run(writer.trigger(availableNow=True).start(table))
-    return writer.start(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch_rows(batch, feed_lines).select(*INGEST_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
 
 
 def high_value_alerts(
@@ -95,16 +128,21 @@ def high_value_alerts(
     table: str,
     checkpoint: str,
     threshold: float = 1000.0,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Emit each arriving row with sales_amount >= threshold once, as its file lands."""
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch)
-    alerts = rows.where(F.col("sales_amount") >= F.lit(threshold)).select(*INGEST_COLUMNS)
-    writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if until_caught_up:
-        return _run(writer.trigger(availableNow=True).start(table))
-    return writer.start(table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch_rows(batch, feed_lines).where(F.col("sales_amount") >= F.lit(threshold))
+        rows.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
+
+
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """The rows an appending job (ingest, alerts) has written, all batches together."""
+    return spark.read.parquet(table).drop("batch")
 
 
 def _latest_version(spark: SparkSession, folder: str) -> DataFrame:
