@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
 _TASK = "_task"
 
 
@@ -33,6 +35,7 @@ def running_sums(
         _TASK, F.spark_partition_id()
     )
     if freeze:
+        ensure_checkpoint_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
     task_totals = tagged.groupBy(_TASK, *group).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.partitionBy(*group).orderBy(_TASK).rowsBetween(Window.unboundedPreceding, -1)

@@ -60,3 +60,17 @@ def test_no_python_in_core_jobs(spark, sf001, job):
 def test_normalization_has_no_session_zone_dependence(spark, sf001):
     p = plan(sales_jobs.daily_trends(spark, sf001))
     assert "from_utc_timestamp" not in p and "to_utc_timestamp" not in p
+
+
+def test_stream_batch_pushes_file_names_into_the_line_scan(spark, sf001):
+    import datetime as dt
+
+    from ledgerline.sources.tables import read_feed_lines
+    from ledgerline.streaming.feed_stream import batch_rows
+
+    files = spark.createDataFrame(
+        [("landing/x/a.csv", dt.datetime(2024, 1, 1), "web"), ("landing/x/b.csv", dt.datetime(2024, 1, 2), "web")],
+        "file_name string, arrived_at timestamp, source string",
+    )
+    text = formatted(batch_rows(files, read_feed_lines(spark, sf001)))
+    assert "In(file_name, [landing/x/a.csv,landing/x/b.csv])" in text
