@@ -8,7 +8,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -73,7 +73,7 @@ def category_variants(df: DataFrame) -> DataFrame:
     per_text = df.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("transactions")
     )
-    folded = per_text.withColumn("folded", F.lower(nfc(F.regexp_replace(F.col("category"), r"^\s+|\s+$", ""))))
+    folded = per_text.withColumn("folded", folded_category(F.col("category")))
     shared = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") > 1)
     return folded.join(shared, "folded").select("category", "folded", "transactions")
 
@@ -105,3 +105,42 @@ def product_multi_category(df: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("category")).alias("categories"), F.sum("_n").alias("transactions"))
         .where(F.size("categories") >= 2)
     )
+
+
+def folded_category(category: Column) -> Column:
+    """The folded form of a category text: surrounding white space removed,
+    Unicode composed (NFC), lower case."""
+    return F.lower(nfc(F.regexp_replace(category, r"^\s+|\s+$", "")))
+
+
+def folded_category_performance(df: DataFrame) -> DataFrame:
+    """category_performance with category variants merged under their folded form.
+
+    The analyses count 'Apparel', ' apparel' and 'APPAREL' as three categories;
+    this report adds them up. Rows are first summed per stored category text
+    (partial aggregation, exact sums kept as whole-dollar and millionth parts),
+    so the Arrow-batched folding step sees only the distinct texts; the folded
+    groups are then combined.
+    """
+    from ledgerline.functions.money import combine_parts, micro_part, whole_part
+
+    amt = F.col("sales_amount")
+    per_text = df.groupBy("category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("quantity").cast("long")).alias("_q"),
+        F.count("quantity").alias("_nq"),
+        F.sum(whole_part(amt)).alias("_w"),
+        F.sum(micro_part(amt)).alias("_m"),
+        F.count(whole_part(amt)).alias("_na"),
+    )
+    folded = per_text.withColumn("folded_category", folded_category(F.col("category")))
+    total = combine_parts(F.sum("_w"), F.sum("_m")).cast("double")
+    out = folded.groupBy("folded_category").agg(
+        F.sum("_n").alias("total_transactions"),
+        F.sum("_q").alias("total_quantity"),
+        total.alias("total_sales"),
+        F.try_divide(total, F.sum("_na")).alias("avg_sales_amount"),
+        F.try_divide(F.sum("_q").cast("double"), F.sum("_nq")).alias("avg_quantity_per_transaction"),
+        F.count(F.lit(1)).alias("variants"),
+    )
+    return out.orderBy(F.col("total_sales").desc_nulls_last(), F.col("folded_category").asc_nulls_last())

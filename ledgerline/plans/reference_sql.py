@@ -589,3 +589,13 @@ STREAM_DAILY_TRENDS_SQL = over_listed(
 )
 STREAM_CATEGORY_PERFORMANCE_SQL = over_listed(CATEGORY_PERFORMANCE_SQL)
 STREAM_INSIGHTS_REPORT_SQL = over_listed(INSIGHTS_REPORT_SQL)
+
+FOLDED_CATEGORY_PERFORMANCE_SQL = f"""
+SELECT lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))) AS folded_category,
+       count(*) AS total_transactions, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       {MONEY_SUM} AS total_sales, {MONEY_MEAN} AS avg_sales_amount,
+       CAST(sum(quantity) AS DOUBLE) / count(quantity) AS avg_quantity_per_transaction,
+       count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS variants
+FROM sale_records GROUP BY 1
+ORDER BY total_sales DESC NULLS LAST, folded_category ASC NULLS LAST
+"""

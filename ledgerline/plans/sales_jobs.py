@@ -184,6 +184,10 @@ def category_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.category_variants(_sales(spark, folder))
 
 
+def folded_category_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.folded_category_performance(_sales(spark, folder))
+
+
 def date_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.date_shape_audit(_sales(spark, folder))
 

@@ -43,6 +43,7 @@ CASES = {
     "duplicate_records": (S.duplicate_records, R.DUPLICATE_RECORDS_SQL, False),
     "column_null_profile": (S.column_null_profile, R.COLUMN_NULL_PROFILE_SQL, False),
     "category_variants": (S.category_variants, R.CATEGORY_VARIANTS_SQL, False),
+    "folded_category_performance": (S.folded_category_performance, R.FOLDED_CATEGORY_PERFORMANCE_SQL, True),
     "date_shape_audit": (S.date_shape_audit, R.DATE_SHAPE_AUDIT_SQL, False),
     "product_multi_category": (S.product_multi_category, R.PRODUCT_MULTI_CATEGORY_SQL, False),
     "high_value_by_category": (S.high_value_by_category, R.HIGH_VALUE_BY_CATEGORY_SQL, False),
