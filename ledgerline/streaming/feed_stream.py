@@ -4,10 +4,10 @@ The landing system appends one record per dropped file (file_name, arrived_at,
 source) to an arrivals folder as Parquet files; their text lines are in the
 feed_lines table. Each job reads the arrivals folder as a file stream (oldest
 files first), finds each micro-batch's lines, parses them as the batch loader
-does and updates its output. The appending jobs (ingest, alerts) push the
-batch's file names into the line scan; the live aggregates join the stream to
-the lines (a stream-static equi-join) so Spark's state store keeps their
-totals. Progress lives in a checkpoint folder on shared storage, so a job
+does and updates its output. Each micro-batch pushes its file names into the
+line scan, so stored lines of other files are skipped, not re-read; the
+watermarked job joins the stream to the lines (a stream-static equi-join) so
+that Spark's state store can close days by event time. Progress lives in a checkpoint folder on shared storage, so a job
 stopped at any moment resumes where it stopped: a file's lines are never
 missed and never counted twice.
 
@@ -19,12 +19,13 @@ rewrites the same folder, and a folder appears only once fully written).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import normalized_day
-from ledgerline.functions.money import money_sum
+from ledgerline.functions.money import combine_parts, micro_part, money_sum, whole_part
 from ledgerline.operators import reports
 from ledgerline.sources.feed import scan_feed
 
@@ -157,87 +158,139 @@ def _latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return versions.where(F.col("batch") == newest).drop("batch")
 
 
+def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest totals written by a batch before `batch_id`, or None."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    earlier = versions.where(F.col("batch") < batch_id)
+    newest = earlier.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return None
+    return earlier.where(F.col("batch") == newest).drop("batch")
+
+
 def _keep_current(
     spark: SparkSession,
-    aggregated: DataFrame,
+    arrivals: str,
+    feed_lines: DataFrame,
     result: str,
     checkpoint: str,
+    keys: list[str],
+    partial,
     finish,
+    files_per_batch: int,
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode; after each micro-batch, write
-    finish(full aggregate) to result/batch=<id> (rewritten if the batch replays)."""
+    """Keep a grouped result current as files arrive.
+
+    Each micro-batch reads only its own files' lines (batch_rows), reduces them
+    to additive totals per key (partial), adds the totals of the previous batch
+    (read back from Parquet, so lineage never grows) and writes the new totals
+    to result/_totals/batch=<id> and finish(totals) to result/batch=<id>. A
+    batch run again after a failure starts from the same previous totals and
+    rewrites the same folders, so nothing is counted twice.
+    """
+    totals_folder = f"{result}/_totals"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = partial(batch_rows(batch, feed_lines))
+        before = _version_before(spark, totals_folder, batch_id)
+        if before is not None:
+            sums = [F.sum(c).alias(c) for c in fresh.columns if c not in keys]
+            fresh = before.unionByName(fresh).groupBy(*keys).agg(*sums)
+        fresh.write.mode("overwrite").parquet(f"{totals_folder}/batch={batch_id}")
+        totals = spark.read.parquet(f"{totals_folder}/batch={batch_id}")
+        finish(totals).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
 
-    writer = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    if until_caught_up:
-        return _run(writer.trigger(availableNow=True).start())
-    return writer.start()
+    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
+
+
+def _money_parts(amount) -> list:
+    return [F.sum(whole_part(amount)).alias("_w"), F.sum(micro_part(amount)).alias("_m")]
+
+
+def _money(prefix: str = "") -> Column:
+    return combine_parts(F.col(f"{prefix}_w"), F.col(f"{prefix}_m"))
 
 
 def live_daily_trends(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Keep the daily trend table current; state is one row per day in the state store."""
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch)
-    agg = rows.groupBy("date").agg(
-        F.count(F.lit(1)).alias("daily_transactions"),
-        F.sum(F.col("quantity").cast("long")).alias("daily_quantity"),
-        money_sum(F.col("sales_amount")).alias("daily_sales"),
-    )
-    return _keep_current(spark, agg, result, checkpoint, lambda b: b, until_caught_up)
+    """Keep the daily trend table current (totals per day)."""
+
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.col("quantity").cast("long")).alias("_q"),
+            *_money_parts(F.col("sales_amount")),
+        )
+
+    def finish(t: DataFrame) -> DataFrame:
+        return t.select(
+            "date", F.col("_n").alias("daily_transactions"), F.col("_q").alias("daily_quantity"),
+            _money().cast("double").alias("daily_sales"),
+        )
+
+    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, ["date"], partial, finish,
+                         files_per_batch, until_caught_up)
 
 
 def live_category_performance(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Keep the category performance table current (sums and counts in the state
-    store; means derived from them when the table is published)."""
-    from ledgerline.functions.money import money_sum_decimal, whole_part
-
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch)
-    agg = rows.groupBy("category").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
-        money_sum_decimal(F.col("sales_amount")).alias("_sales"),
-        F.count(whole_part(F.col("sales_amount"))).alias("_n_sales"),
-        F.count("quantity").alias("_n_qty"),
-    )
+    """Keep the category performance table current (sums and counts per category;
+    means derived from them when the table is published)."""
+
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("category").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.col("quantity").cast("long")).alias("_q"),
+            F.count("quantity").alias("_nq"), F.count(whole_part(F.col("sales_amount"))).alias("_na"),
+            *_money_parts(F.col("sales_amount")),
+        )
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(
+    def finish(t: DataFrame) -> DataFrame:
+        total = _money().cast("double")
+        return t.select(
             "category",
-            "total_transactions",
-            "total_quantity",
-            F.col("_sales").cast("double").alias("total_sales"),
-            F.try_divide(F.col("_sales").cast("double"), F.col("_n_sales")).alias("avg_sales_amount"),
-            F.try_divide(F.col("total_quantity").cast("double"), F.col("_n_qty")).alias("avg_quantity_per_transaction"),
+            F.col("_n").alias("total_transactions"),
+            F.col("_q").alias("total_quantity"),
+            total.alias("total_sales"),
+            F.try_divide(total, F.col("_na")).alias("avg_sales_amount"),
+            F.try_divide(F.col("_q").cast("double"), F.col("_nq")).alias("avg_quantity_per_transaction"),
         )
 
-    return _keep_current(spark, agg, result, checkpoint, finish, until_caught_up)
+    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, ["category"], partial, finish,
+                         files_per_batch, until_caught_up)
 
 
 def live_insights_report(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
+    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep the one-row insights report current.
 
-    The state store keeps the per-(category, product, day) totals the report
-    needs, as one aggregation over three grouping sets; after each micro-batch
-    the report row is recomputed from that state by the batch report logic.
+    The kept totals are those the report is built from: per category, per
+    (product_id, category) and per day, as one aggregation over three grouping
+    sets; after each micro-batch the report row is recomputed from them.
     """
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch)
-    agg = reports.report_totals(rows)
-    return _keep_current(spark, agg, result, checkpoint, reports.report_from_totals, until_caught_up)
+    keys = ["gid", "category", "product_id", "date"]
+
+    def partial(rows: DataFrame) -> DataFrame:
+        return rows.groupingSets(
+            [["category"], ["product_id", "category"], ["date"]], "category", "product_id", "date"
+        ).agg(
+            F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("quantity").cast("long")).alias("units"), *_money_parts(F.col("sales_amount")),
+        )
+
+    def finish(t: DataFrame) -> DataFrame:
+        return reports.report_from_totals(t.withColumn("revenue", _money()))
+
+    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, keys, partial, finish,
+                         files_per_batch, until_caught_up)
 
 
 def watermarked_daily_sales(
