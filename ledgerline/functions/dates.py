@@ -12,7 +12,7 @@ session time zone, so a cluster configured for any zone gives the same days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A day with no time part: 2024, 2024-3, 2024-03-05.
@@ -30,20 +30,57 @@ _DAY_TIME = (
 _GROUPS = "|".join(f"${i}" for i in range(1, 10))
 
 
+def _canonical(date_text: Column) -> Column:
+    """Cheap test for the 'yyyy-MM-dd' shape (digits checked by the date cast)."""
+    return (
+        (F.length(date_text) == 10)
+        & (F.substring(date_text, 5, 1) == "-")
+        & (F.substring(date_text, 8, 1) == "-")
+        & (F.substring(date_text, 1, 1).between("0", "9"))
+    )
+
+
+def _canonical_day(date_text: Column) -> Column:
+    """A canonical text that is a real day is its own normal form."""
+    return F.when(date_text.try_cast("date").isNotNull(), date_text)
+
+
 def normalized_day(date_text: Column) -> Column:
     """The 'yyyy-MM-dd' UTC business day of a date text, or null.
 
     Canonical 'yyyy-MM-dd' texts take a short path (length and separator tests,
-    then the date cast); only other shapes reach the pattern matching.
+    then the date cast); only other shapes reach the pattern matching. To rewrite
+    a column of a table, with_normalized_day does the same with the pattern
+    groups extracted once per row.
     """
-    canonical = (
-        (F.length(date_text) == 10)
-        & (F.substring(date_text, 5, 1) == "-")
-        & (F.substring(date_text, 8, 1) == "-")
-        & (F.substring(date_text, 1, 1).between("0", "9"))
+    return F.when(_canonical(date_text), _canonical_day(date_text)).otherwise(_other_shapes(date_text))
+
+
+_PARTS = "_day_parts"
+
+
+def with_normalized_day(df: DataFrame, column: str = "date", strict: bool = False) -> DataFrame:
+    """Replace a date-text column by its normalized day (see normalized_day).
+
+    Two projections: the first splits a day-and-time text into its pattern
+    groups once (null for every other text), the second builds the day from
+    them, so no row matches a pattern more than twice. With strict, a
+    non-blank text whose day is null fails the query.
+    """
+    text = F.col(column)
+    timed_text = ~_canonical(text) & text.rlike(_DAY_TIME)
+    parts = F.when(timed_text, F.split(F.regexp_replace(text, _DAY_TIME, _GROUPS), r"\|", -1))
+    staged = df.withColumn(_PARTS, parts)
+    day_only = F.regexp_extract(text, _DAY_ONLY, 1)
+    day = (
+        F.when(_canonical(text), _canonical_day(text))
+        .when(F.col(_PARTS).isNotNull(), _timed_day(F.col(_PARTS)).cast("string"))
+        .when(day_only != "", day_only.try_cast("date").cast("string"))
     )
-    fast = F.when(date_text.try_cast("date").isNotNull(), date_text)
-    return F.when(canonical, fast).otherwise(_other_shapes(date_text))
+    if strict:
+        bad = text.isNotNull() & (F.trim(text) != "") & day.isNull()
+        day = F.when(bad, F.raise_error(F.concat(F.lit("unreadable date: "), text))).otherwise(day)
+    return staged.withColumn(column, day).drop(_PARTS)
 
 
 def _other_shapes(date_text: Column) -> Column:
@@ -71,7 +108,7 @@ def _timed_day(groups: Column) -> Column:
     def number(i: int) -> Column:
         # The pattern admits only digits here; an absent group is empty. A plain
         # cast behind the emptiness test avoids try_cast's exception path.
-        text = F.get(groups, i)
+        text = F.try_element_at(groups, F.lit(i + 1))
         return F.when(text != "", text.cast("int"))
 
     # try_make_timestamp_ntz validates the calendar day and the time of day.
@@ -83,7 +120,7 @@ def _timed_day(groups: Column) -> Column:
         number(4),
         F.coalesce(number(5), F.lit(0)),
     )
-    sign = F.lit(1) - F.lit(2) * (F.get(groups, 6) == "-").cast("int")
+    sign = F.lit(1) - F.lit(2) * (F.try_element_at(groups, F.lit(7)) == "-").cast("int")
     offset = sign * (F.coalesce(number(7), F.lit(0)) * 60 + F.coalesce(number(8), F.lit(0)))
     # Subtracting the offset shifts the wall-clock day by
     # floor((minute of day - offset minutes) / 1440) days; seconds cannot cross

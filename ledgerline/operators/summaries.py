@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import normalized_day
+from ledgerline.functions.dates import with_normalized_day
 from ledgerline.functions.money import money_mean, money_sum, money_sum_decimal, safe_ratio
 
 
 def with_days(df: DataFrame) -> DataFrame:
     """The table with `date` rewritten as its normalized day."""
-    return df.withColumn("date", normalized_day(F.col("date")))
+    return with_normalized_day(df, "date")
 
 
 def _by_revenue(df: DataFrame, key: str) -> DataFrame:

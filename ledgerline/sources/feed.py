@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import normalized_day, normalized_day_strict
+from ledgerline.functions.dates import normalized_day, with_normalized_day
 from ledgerline.functions.fields import (
     field,
     read_amount,
@@ -60,8 +60,7 @@ def scan_feed(feed_lines: DataFrame, keep_lines: bool = True) -> DataFrame:
 
 def with_normalized_days(df: DataFrame, strict: bool = False) -> DataFrame:
     """Replace the date text by its normalized 'yyyy-MM-dd' day (null if unreadable)."""
-    norm = normalized_day_strict if strict else normalized_day
-    return df.withColumn("date", norm(F.col("date")))
+    return with_normalized_day(df, "date", strict)
 
 
 def load_feed(feed_lines: DataFrame, strict: bool = False) -> DataFrame:
