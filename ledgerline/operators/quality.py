@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from ledgerline.functions.dates import normalized_day
+from ledgerline.functions.dates import with_normalized_day
 from ledgerline.sources.schema import SALES_COLUMNS
 
 _TEXT_COLUMNS = ("product_id", "category", "date")
@@ -82,7 +82,8 @@ def date_shape_audit(df: DataFrame) -> DataFrame:
     """Per shape of the stored date text (digits as '9'): rows and how many normalize."""
     shape = F.regexp_replace(F.col("date"), "[0-9]", "9")
     return (
-        df.select(shape.alias("shape"), normalized_day(F.col("date")).isNotNull().alias("_ok"))
+        with_normalized_day(df.select(shape.alias("shape"), F.col("date").alias("_day")), "_day")
+        .select("shape", F.col("_day").isNotNull().alias("_ok"))
         .groupBy("shape")
         .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_ok"), F.lit(1))).alias("readable"))
     )

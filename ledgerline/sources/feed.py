@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import normalized_day, with_normalized_day
+from ledgerline.functions.dates import with_normalized_day
 from ledgerline.functions.fields import (
     field,
     read_amount,
@@ -82,6 +82,7 @@ def line_problems(feed_lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", F.size(tokens).alias("_nf"),
         *[field(tokens, i).alias(f"_f{i}") for i in range(1, 6)],
     )
+    fields = with_normalized_day(fields.withColumn("_day", F.col("_f5")), "_day")
     texts = [F.col(f"_f{i}") for i in range(1, 6)]
     amount_text, quantity_text, date_text = texts[2], texts[3], texts[4]
     checks = [
@@ -89,7 +90,7 @@ def line_problems(feed_lines: DataFrame) -> DataFrame:
         ("missing", F.greatest(*[t.isNull().cast("int") for t in texts]) == 1),
         ("amount", amount_text.isNotNull() & read_amount(amount_text).isNull()),
         ("quantity", quantity_text.isNotNull() & read_quantity(quantity_text).isNull()),
-        ("date", date_text.isNotNull() & normalized_day(date_text).isNull()),
+        ("date", date_text.isNotNull() & F.col("_day").isNull()),
     ]
     flags = [F.when(cond, F.lit(name)) for name, cond in checks]
     return fields.select(

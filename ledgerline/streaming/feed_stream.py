@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.dates import normalized_day
+from ledgerline.functions.dates import with_normalized_day
 from ledgerline.functions.money import combine_parts, micro_part, money_sum, whole_part
 from ledgerline.operators import reports
 from ledgerline.sources.feed import scan_feed
@@ -53,7 +53,7 @@ def arriving_rows(arrivals: DataFrame, feed_lines: DataFrame, files_per_batch: i
     (a bound enforced by the source), those records are broadcast to the line
     scan, so the lines are never shuffled; otherwise the planner's join is used.
     """
-    rows = scan_feed(feed_lines).withColumn("date", normalized_day(F.col("date")))
+    rows = with_normalized_day(scan_feed(feed_lines))
     files = arrivals.select("file_name", "arrived_at")
     if files_per_batch is not None and files_per_batch <= BROADCAST_FILES_LIMIT:
         files = F.broadcast(files)
@@ -84,7 +84,7 @@ def batch_rows(batch_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """
     names = [r[0] for r in batch_files.select("file_name").distinct().collect()]
     lines = feed_lines.where(F.col("file_name").isin(names))
-    rows = scan_feed(lines).withColumn("date", normalized_day(F.col("date")))
+    rows = with_normalized_day(scan_feed(lines))
     return F.broadcast(batch_files.select("file_name", "arrived_at")).join(rows, "file_name")
 
 
