@@ -80,7 +80,13 @@ def with_normalized_day(df: DataFrame, column: str = "date", strict: bool = Fals
     if strict:
         bad = text.isNotNull() & (F.trim(text) != "") & day.isNull()
         day = F.when(bad, F.raise_error(F.concat(F.lit("unreadable date: "), text))).otherwise(day)
-    return staged.withColumn(column, day).drop(_PARTS)
+    # The day comes out of a one-element explode: the optimizer cannot push a
+    # filter on it (such as "day is not null") below the generator, so the
+    # normalization is never copied into the filter and run twice per row.
+    others = [F.col(c) for c in df.columns if c != column]
+    position = df.columns.index(column)
+    out = staged.select(*others, F.explode(F.array(day)).alias(column))
+    return out.select(*df.columns[:position], column, *df.columns[position + 1:]) if others else out
 
 
 def _other_shapes(date_text: Column) -> Column:
