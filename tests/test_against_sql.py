@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import feed_jobs, reference_sql as R, sales_jobs as S
+from ledgerline.plans import feed_jobs, result_sql as R, sales_jobs as S
 from tests.compare import assert_same, duck
 
 # name: (job, SQL, whether the row order is part of the result)
