@@ -180,3 +180,36 @@ def test_results_do_not_depend_on_partitioning(sales, spark):
     many = reports.insights_report(df.repartition(7)).collect()
     assert one == many
     assert summaries.category_performance(df.coalesce(1)).collect() == summaries.category_performance(df.repartition(5)).collect()
+
+
+def test_quantiles_and_pareto_do_not_depend_on_partitioning(spark):
+    import random
+
+    from ledgerline.operators.ranking import revenue_pareto
+
+    random.seed(11)
+    rows = [(f"P{random.randint(1, 60)}", random.choice(["a", "b", "c", None]), round(random.uniform(-20, 500), 2),
+             random.randint(1, 5), "2024-01-02") for _ in range(4000)]
+    df = spark.createDataFrame(rows, SALES_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        box3 = sorted(map(tuple, distributions.amount_box_stats(df.coalesce(1)).collect()))
+        par3 = [tuple(r) for r in revenue_pareto(df.coalesce(1)).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        box13 = sorted(map(tuple, distributions.amount_box_stats(df.repartition(9)).collect()))
+        par13 = [tuple(r) for r in revenue_pareto(df.repartition(9)).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert box3 == box13
+    assert par3 == par13
+    # Brute force: the quartiles by the interpolation rule, per category.
+    import math
+
+    for cat, n, q1, med, q3, *_ in box3:
+        xs = sorted(r[2] for r in rows if r[1] == cat)
+        assert n == len(xs)
+        for p, v in ((0.25, q1), (0.5, med), (0.75, q3)):
+            h = (n - 1) * p
+            lo, hi = xs[math.floor(h)], xs[math.ceil(h)]
+            assert v == pytest.approx(lo + (h - math.floor(h)) * (hi - lo))
