@@ -112,17 +112,27 @@ def monthly_category_sales(days: DataFrame) -> DataFrame:
     )
 
 
-def category_month_pivot(days: DataFrame) -> DataFrame:
+# A wide table is for reading side by side; beyond this many categories it is
+# refused rather than built.
+MAX_PIVOT_COLUMNS = 1000
+
+
+def category_month_pivot(days: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
     """Monthly revenue, one column per category (null category under 'null').
 
     The category list is found by a distinct aggregation on the executors and
-    only that short list reaches the driver; the pivot itself is one aggregation.
+    only that short list, checked against max_columns, reaches the driver; the
+    pivot itself is one aggregation.
     """
-    cats = [r[0] for r in days.select("category").distinct().orderBy(F.col("category").asc_nulls_last()).collect()]
+    found = (
+        days.select("category").distinct().orderBy(F.col("category").asc_nulls_last()).limit(max_columns + 1).collect()
+    )
+    if len(found) > max_columns:
+        raise ValueError(f"more than {max_columns} categories; use monthly_category_sales for the long table")
+    labels = ["null" if r[0] is None else r[0] for r in found]
     keyed = days.withColumn("month", F.substring("date", 1, 7)).withColumn(
         "_cat", F.coalesce(F.col("category"), F.lit("null"))
     )
-    labels = ["null" if c is None else c for c in cats]
     return (
         keyed.groupBy("month")
         .pivot("_cat", labels)
