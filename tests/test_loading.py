@@ -162,3 +162,14 @@ def test_saved_report_reads_back(spark):
     assert r.timestamp == at and r.total_transactions == 2
     again = sinks.save_report(insights_report(df.limit(0)), target, at).collect()
     assert len(again) == 1 and again[0].top_category == "N/A"
+
+
+def test_strict_loading_fails_on_unreadable_days(spark, lines, sf001):
+    from ledgerline.plans import sales_jobs
+
+    with pytest.raises(Exception, match="unreadable date"):
+        load_feed(lines, strict=True).collect()
+    with pytest.raises(Exception, match="unreadable date"):
+        sales_jobs.normalize_dates(spark, sf001, strict=True).collect()
+    readable = lines.where(F.col("line_no").isin(1, 2, 3, 4))
+    assert [r.date for r in load_feed(readable, strict=True).collect()] == ["2024-03-05", "2024-03-05", "2024-03-05"]
