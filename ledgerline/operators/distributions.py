@@ -81,18 +81,23 @@ def amount_box_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def amount_outliers(df: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Transactions beyond their category's fences, with normalized days."""
+def amount_outliers(df: DataFrame) -> DataFrame:
+    """Transactions beyond their category's fences, with normalized days.
+
+    The fences (one row per category) are joined to the rows first and the
+    days are normalized only for the outliers that remain.
+    """
     from ledgerline.operators.summaries import with_days
 
-    values = box_values(days if days is not None else with_days(df))
-    fences = _fences(box_values(df)).select("category", "_lo", "_hi")
+    values = box_values(df)
+    fences = _fences(values).select("category", "_lo", "_hi")
     x = F.col("sales_amount")
-    return (
+    outside = (
         values.join(fences, "category")
         .where((x < F.col("_lo")) | (x > F.col("_hi")))
         .select("product_id", "category", "sales_amount", "quantity", "date")
     )
+    return with_days(outside)
 
 
 def _bounds(values: DataFrame, col: str) -> tuple:
