@@ -74,3 +74,13 @@ def test_stream_batch_pushes_file_names_into_the_line_scan(spark, sf001):
     )
     text = formatted(batch_rows(files, read_feed_lines(spark, sf001)))
     assert "In(file_name, [landing/x/a.csv,landing/x/b.csv])" in text
+
+
+def test_amount_filter_runs_before_day_normalization(spark, sf001):
+    text = formatted(sales_jobs.high_value_filter(spark, sf001))
+    assert "PushedFilters: [IsNotNull(sales_amount), GreaterThanOrEqual(sales_amount,1000.0)]" in text
+
+
+def test_day_filters_do_not_repeat_the_normalization(spark, sf001):
+    p = plan(sales_jobs.cumulative_daily_sales(spark, sf001))
+    assert p.count("regexp_replace") <= 2
