@@ -68,12 +68,13 @@ def load_feed(feed_lines: DataFrame, strict: bool = False) -> DataFrame:
     return with_normalized_days(scan_feed(feed_lines, keep_lines=False), strict).select(*SALES_COLUMNS)
 
 
-def line_problems(feed_lines: DataFrame) -> DataFrame:
+def line_problems(feed_lines: DataFrame, keep_day: bool = False) -> DataFrame:
     """Each data line with the list of problems found while loading it.
 
     field_count: not exactly five fields; missing: one of the five absent or
     empty; amount / quantity: present and non-empty but unreadable; date:
-    present and non-empty but its normalized day is null.
+    present and non-empty but its normalized day is null. With keep_day the
+    line's normalized day comes along as `day`.
     """
     lines = data_lines(feed_lines)
     tokens = F.col(_TOKENS)
@@ -93,11 +94,13 @@ def line_problems(feed_lines: DataFrame) -> DataFrame:
         ("date", date_text.isNotNull() & F.col("_day").isNull()),
     ]
     flags = [F.when(cond, F.lit(name)) for name, cond in checks]
+    extra = [F.col("_day").alias("day")] if keep_day else []
     return fields.select(
         "file_name",
         "line_no",
         "line",
         F.concat_ws(",", *flags).alias("problems"),
+        *extra,
     )
 
 
