@@ -101,10 +101,17 @@ def amount_outliers(df: DataFrame) -> DataFrame:
 
 
 def _bounds(values: DataFrame, col: str) -> tuple:
+    """lo and hi of a column (widened by 0.5 each way when equal), as one scalar
+    subquery: both ends refer to the same subquery, which Spark runs once."""
     b = values.agg(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))
-    lo = b.select(F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo"))).scalar()
-    hi = b.select(F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi"))).scalar()
-    return lo, hi
+    same = F.col("lo") == F.col("hi")
+    ends = b.select(
+        F.struct(
+            F.when(same, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+            F.when(same, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+        )
+    ).scalar()
+    return ends.getField("lo"), ends.getField("hi")
 
 
 def _bin(x, lo, hi, bins: int = BINS):
