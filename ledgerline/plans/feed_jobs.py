@@ -49,14 +49,17 @@ def load_quarantine(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def export_loaded(spark: SparkSession, folder: str, format_name: str, target: str | None = None) -> DataFrame:
-    """The export run: load, check the format, write the whole table, count rows.
+    """The export run: check the format, load, write the whole table, count rows.
 
-    Returns the loaded table (the rows written)."""
+    Returns the written table read back with the five-column schema (the same
+    rows as the loaded table), so using the result does not parse the lines
+    again.
+    """
     sinks.check_format(format_name)
     loaded = load_feed(read_feed_lines(spark, folder))
     target = target or _run_folder(spark, "export") + "/sales_data"
     sinks.export(loaded, target, format_name)
-    return loaded
+    return sinks.read_export(spark, target, format_name)
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
