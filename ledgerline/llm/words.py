@@ -69,3 +69,11 @@ def split_words(texts: pa.Array, table: np.ndarray = BLANK_SEPARATED) -> Words:
     kept = data[inside]
     offsets = np.append(np.flatnonzero(first[inside]), len(kept))
     return Words(kept, offsets, starts, np.searchsorted(starts, bounds))
+
+
+def lower_texts(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z lower-cased and all else unchanged; null becomes empty."""
+    data, bounds = text_bytes(texts)
+    lowered = np.where((data >= ord("A")) & (data <= ord("Z")), data + 32, data).astype(np.uint8)
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(lowered)]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
