@@ -24,6 +24,8 @@ def _table(separators: bytes) -> np.ndarray:
 
 #: Words end at blanks only: [^\x20\x09-\x0D]+ of the lower-cased text.
 BLANK_SEPARATED = _table(bytes(range(0x09, 0x0E)))
+#: The same with case kept.
+CASED = np.where(np.isin(np.arange(256), range(0x09, 0x0E)), SPACE, np.arange(256)).astype(np.uint8)
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
 LETTERS_AND_DIGITS = _table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
