@@ -4,7 +4,8 @@ The tokenizers used here split a text before they look up subwords, and always d
 before a blank that follows a non-blank, between a Latin letter or digit and ASCII
 punctuation, and after a single line feed. So a text may be cut at those places,
 distinct cuts encoded once per worker, and the ids put together again; they equal those
-of encoding the text as a whole. Texts that hold a blank beyond ASCII or a special
+of encoding the text as a whole. Where the tokenizer lower-cases, A-Z is lower-cased first,
+so that the start of a sentence makes no new pieces. Texts that hold a blank beyond ASCII or a special
 token's string, either of which could span a cut, are encoded whole.
 """
 
@@ -53,7 +54,8 @@ class BatchEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = "|".join([f"[{WIDE_BLANKS}]", *special])
+        self.whole = "|".join([f"[{WIDE_BLANKS}]", *(f"(?i:{s})" for s in special)])
+        self.lower_cases = '"type":"Lowercase"' in self.tokenizer.to_str(pretty=False)
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
@@ -71,9 +73,13 @@ class BatchEncoder:
         """All ids of the batch, each text's followed by end_id, and the texts' bounds in them."""
         texts = texts.cast(pa.large_string()).fill_null("")
         data, bounds = text_bytes(texts)
-        cut = _cuts(data)
+        cut, original = _cuts(data), data
+        if self.lower_cases:
+            data = np.where((data >= ord("A")) & (data <= ord("Z")), data + 32, data).astype(np.uint8)
         for i in np.flatnonzero(pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)):
             cut[bounds[i] : bounds[i + 1]] = False
+            if self.lower_cases:
+                data[bounds[i] : bounds[i + 1]] = original[bounds[i] : bounds[i + 1]]
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(np.ascontiguousarray(data))]
