@@ -136,9 +136,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .select("fingerprint", F.unhex(F.sha2("content", 256)).alias("digest"))
     )
     groups = (
-        keys.join(saved(equal, "equal-texts"), ["fingerprint", "digest"], "left_semi")
-        .groupBy("fingerprint", "digest")
+        keys.groupBy("fingerprint", "digest")
         .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+        .join(saved(equal, "equal-texts"), ["fingerprint", "digest"], "left_semi")
     )
     return keys.join(saved(groups, "text-groups"), ["fingerprint", "digest"], "left").select(
         "doc_id",
