@@ -30,50 +30,30 @@ _DAY_TIME = (
 _GROUPS = "|".join(f"${i}" for i in range(1, 10))
 
 
-def _canonical(date_text: Column) -> Column:
-    """Cheap test for the 'yyyy-MM-dd' shape (digits checked by the date cast)."""
-    return (
-        (F.length(date_text) == 10)
-        & (F.substring(date_text, 5, 1) == "-")
-        & (F.substring(date_text, 8, 1) == "-")
-        & (F.substring(date_text, 1, 1).between("0", "9"))
-    )
-
-
-def _canonical_day(date_text: Column) -> Column:
-    """A canonical text that is a real day is its own normal form."""
-    return F.when(date_text.try_cast("date").isNotNull(), date_text)
-
-
-def normalized_day(date_text: Column) -> Column:
-    """The 'yyyy-MM-dd' UTC business day of a date text, or null.
-
-    Canonical 'yyyy-MM-dd' texts take a short path (length and separator tests,
-    then the date cast); only other shapes reach the pattern matching. To rewrite
-    a column of a table, with_normalized_day does the same with the pattern
-    groups extracted once per row.
-    """
-    return F.when(_canonical(date_text), _canonical_day(date_text)).otherwise(_other_shapes(date_text))
+def _is_day(date_text: Column) -> Column:
+    """Whether a text already is a day in its normal form."""
+    same = date_text.try_cast("date").cast("string") == date_text
+    return F.coalesce((F.length(date_text) == 10) & same, F.lit(False))
 
 
 _PARTS = "_day_parts"
 
 
 def with_normalized_day(df: DataFrame, column: str = "date", strict: bool = False) -> DataFrame:
-    """Replace a date-text column by its normalized day (see normalized_day).
+    """Replace a date-text column by its 'yyyy-MM-dd' UTC business day, or null.
 
-    Two projections: the first splits a day-and-time text into its pattern
+    Texts in normal form pass after the date cast alone; the others take two projections: the first splits a day-and-time text into its pattern
     groups once (null for every other text), the second builds the day from
     them, so no row matches a pattern more than twice. With strict, a
     non-blank text whose day is null fails the query.
     """
     text = F.col(column)
-    timed_text = ~_canonical(text) & text.rlike(_DAY_TIME)
+    timed_text = ~_is_day(text) & text.rlike(_DAY_TIME)
     parts = F.when(timed_text, F.split(F.regexp_replace(text, _DAY_TIME, _GROUPS), r"\|", -1))
     staged = df.withColumn(_PARTS, parts)
     day_only = F.regexp_extract(text, _DAY_ONLY, 1)
     day = (
-        F.when(_canonical(text), _canonical_day(text))
+        F.when(_is_day(text), text)
         .when(F.col(_PARTS).isNotNull(), _timed_day(F.col(_PARTS)).cast("string"))
         .when(day_only != "", day_only.try_cast("date").cast("string"))
     )
@@ -89,24 +69,6 @@ def with_normalized_day(df: DataFrame, column: str = "date", strict: bool = Fals
     return out.select(*df.columns[:position], column, *df.columns[position + 1:]) if others else out
 
 
-def _other_shapes(date_text: Column) -> Column:
-    """normalized_day for any text (the general path)."""
-    # Days without a time: the date cast reads 'yyyy', 'yyyy-M' and 'yyyy-M-d',
-    # rejects impossible days and does not depend on the session zone.
-    day_only = F.regexp_extract(date_text, _DAY_ONLY, 1)
-    # With a time: one match rewrites the text as its groups joined by '|'. A
-    # text that does not match comes back unchanged.
-    rewritten = F.regexp_replace(date_text, _DAY_TIME, _GROUPS)
-    groups = F.split(rewritten, r"\|", -1)
-    timed = _timed_day(groups)
-    day = (
-        F.when(day_only != "", day_only.try_cast("date"))
-        .when(rewritten != date_text, timed)
-        .otherwise(F.lit(None).cast("date"))
-    )
-    return day.cast("string")
-
-
 def _timed_day(groups: Column) -> Column:
     """The UTC day from the nine groups: year, month, day, hour, minute, second,
     offset sign, offset hours, offset minutes (absent groups are empty)."""
@@ -135,13 +97,6 @@ def _timed_day(groups: Column) -> Column:
     return F.date_add(local.cast("date"), shift)
 
 
-def normalized_day_strict(date_text: Column) -> Column:
-    """As normalized_day, but fails the query on a non-blank text it cannot read."""
-    day = normalized_day(date_text)
-    bad = date_text.isNotNull() & (F.trim(date_text) != "") & day.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("unreadable date: "), date_text))).otherwise(day)
-
-
 def day_value(day_text: Column) -> Column:
     """A normalized 'yyyy-MM-dd' text as a DATE (null stays null)."""
     return F.to_date(day_text, "yyyy-MM-dd")

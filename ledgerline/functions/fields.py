@@ -26,7 +26,7 @@ _WHOLE = r"^[+-]?\d+$"
 
 def strip_final_cr(line: Column) -> Column:
     """The line without one final carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -36,7 +36,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(token: Column) -> Column:
     """A token's text: surrounding quotes removed, doubled quotes undone."""
-    inner = F.regexp_replace(F.regexp_replace(token, r'^"(.*?)"?$', "$1"), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(token, r'(?s)^"(.*?)"?\z', "$1"), '""', '"')
     return F.when(token.startswith('"'), inner).otherwise(token)
 
 

@@ -62,13 +62,14 @@ def read_export(spark, target: str, format_name: str) -> DataFrame:
 def export_by_day(df: DataFrame, target: str, mode: str = "overwrite") -> int:
     """Write Parquet with one sub-folder per `date` value (the null day included).
 
-    Rows are sorted by day within each task instead of shuffled by day, so a
-    busy day is spread over many tasks and no task holds more than its input
-    split; each task keeps one file open at a time. Returns the row count.
+    Rows are rebalanced by day: Spark puts small days together in a task and splits a
+    busy day over several, so a day has few files however many tasks read the input.
+    Within a task rows are sorted by day, which keeps one file open at a time. Returns
+    the row count.
     """
     seen = Observation("export_by_day")
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(target)
+    observed.hint("rebalance", "date").sortWithinPartitions("date").write.mode(mode).partitionBy("date").parquet(target)
     return int(seen.get["rows"])
 
 

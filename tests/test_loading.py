@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import normalized_day, normalized_day_strict
+from ledgerline.functions.dates import with_normalized_day
+from ledgerline.functions.fields import field_texts, strip_final_cr
 from ledgerline.sources import sinks
 from ledgerline.sources.feed import load_feed, quarantine, scan_feed
 from ledgerline.sources.schema import SALES_SCHEMA
@@ -90,11 +91,14 @@ def test_quarantine_names_each_problem(lines):
         ("2024-02-29", "2024-02-29"),
         ("", None),
         (None, None),
+        ("2024-03-5 ", "2024-03-05"),
+        ("2024-03-5T", None),
+        ("2024-03-05x", None),
     ],
 )
 def test_normalized_day(spark, text, day):
     df = spark.createDataFrame([(text,)], "date string")
-    assert df.select(normalized_day(F.col("date"))).first()[0] == day
+    assert with_normalized_day(df).first()[0] == day
 
 
 def test_normalization_ignores_session_zone(spark):
@@ -102,7 +106,7 @@ def test_normalization_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-        tokyo = [r[0] for r in df.select(normalized_day(F.col("date"))).collect()]
+        tokyo = [r[0] for r in with_normalized_day(df).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tokyo == ["2024-03-06", "2024-03-05"]
@@ -110,16 +114,17 @@ def test_normalization_ignores_session_zone(spark):
 
 def test_normalizing_twice_changes_nothing(spark):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "sale_records.parquet"))
-    once = df.select(normalized_day(F.col("date")).alias("d"))
-    assert once.where(normalized_day(F.col("d")).eqNullSafe(F.col("d")) == F.lit(False)).count() == 0
+    once = with_normalized_day(df.select("date")).select("date", F.col("date").alias("once"))
+    assert once.count() == df.count()
+    assert with_normalized_day(once).where(~F.col("date").eqNullSafe(F.col("once"))).count() == 0
 
 
 def test_strict_mode_fails_on_unreadable(spark):
     df = spark.createDataFrame([("2024-02-30",)], "date string")
     with pytest.raises(Exception, match="unreadable date"):
-        df.select(normalized_day_strict(F.col("date"))).collect()
+        with_normalized_day(df, strict=True).collect()
     ok = spark.createDataFrame([("",), (None,), ("2024-3-5",)], "date string")
-    assert [r[0] for r in ok.select(normalized_day_strict(F.col("date"))).collect()] == [None, None, "2024-03-05"]
+    assert [r[0] for r in with_normalized_day(ok, strict=True).collect()] == [None, None, "2024-03-05"]
 
 
 @pytest.mark.parametrize("fmt", ["csv", "JSON", "Parquet"])
@@ -173,3 +178,18 @@ def test_strict_loading_fails_on_unreadable_days(spark, lines, sf001):
         sales_jobs.normalize_dates(spark, sf001, strict=True).collect()
     readable = lines.where(F.col("line_no").isin(1, 2, 3, 4))
     assert [r.date for r in load_feed(readable, strict=True).collect()] == ["2024-03-05", "2024-03-05", "2024-03-05"]
+
+
+def test_carriage_returns(spark):
+    df = spark.createDataFrame([("a,b\r\r",), ('"b\rc",d\r',), ('"a\nb"",""c",',), ("a\r\n",)], "line string")
+    read = [r[0] for r in df.select(field_texts(strip_final_cr(F.col("line")))).collect()]
+    assert read == [["a", "b\r"], ["b\rc", "d"], ['a\nb","c', ""], ["a\r\n"]]
+
+
+def test_days_have_few_files(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 40).selectExpr(
+        "'p' as product_id", "'c' as category", "double(id) as sales_amount", "1 as quantity", "concat('2024-01-0', id % 5 + 1) as date"
+    )
+    sinks.export_by_day(rows, str(tmp_path / "days"))
+    assert all(len(list(day.glob("*.parquet"))) <= 2 for day in (tmp_path / "days").glob("date=*"))
+    assert sinks.read_by_day(spark, str(tmp_path / "days")).count() == 5000
