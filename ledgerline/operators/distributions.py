@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import finite
 from ledgerline.operators.running import running_sums
+from ledgerline.saved import saved
 
 BINS = 20
 
@@ -24,15 +25,17 @@ def box_values(df: DataFrame) -> DataFrame:
     return df.where(F.col("category").isNotNull() & finite(F.col("sales_amount")))
 
 
-def exact_quantiles(
-    df: DataFrame, group: str, value: str, probs: dict[str, float]
-) -> DataFrame:
-    """Per group: n and, for each name -> p, the linearly interpolated p-quantile
-    (position h=(n-1)p between the values at ranks floor(h) and ceil(h))."""
+def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group its distinct values with their counts, the ranks they take (_from to _upto) and the group's size n."""
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_sums(counts, [F.col(value).asc()], {"_c": "_upto"}, group=[group])
-    sizes = counts.groupBy(group).agg(F.sum("_c").alias("n"))
-    ranked = ranked.join(sizes, group).withColumn("_from", F.col("_upto") - F.col("_c"))
+    sizes = saved(ranked.groupBy(group).agg(F.max("_upto").alias("n")), "group-sizes")
+    return ranked.join(sizes, group).withColumn("_from", F.col("_upto") - F.col("_c"))
+
+
+def exact_quantiles(ranked: DataFrame, group: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """Per group of ranked_values: n and, for each name -> p, the linearly interpolated
+    p-quantile (position h=(n-1)p between the values at ranks floor(h) and ceil(h))."""
     aggs = []
     for name, p in probs.items():
         h = (F.col("n") - 1) * F.lit(p)
@@ -48,23 +51,22 @@ def exact_quantiles(
     return picked.select(*out)
 
 
-def _fences(values: DataFrame) -> DataFrame:
-    q = exact_quantiles(values, "category", "sales_amount", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+def _fences(ranked: DataFrame) -> DataFrame:
+    """Quartiles and fences per category, written first: Spark then knows how small the
+    table is before it plans a join, and never shuffles the other side for it."""
+    q = exact_quantiles(ranked, "category", "sales_amount", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    return q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
+    return saved(q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr), "fences")
 
 
 def amount_box_stats(df: DataFrame) -> DataFrame:
     """Per category: n, quartiles, whiskers (1.5 x IQR) and outlier count of amounts."""
-    values = box_values(df)
-    fences = _fences(values)
-    # Whiskers and outliers from the distinct (category, amount) counts joined to
-    # the per-category fences (one row per category).
-    counts = values.groupBy("category", "sales_amount").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = saved(ranked_values(box_values(df), "category", "sales_amount"), "ranked-amounts")
     x = F.col("sales_amount")
     inside_low = x >= F.col("_lo")
     inside_high = x <= F.col("_hi")
-    stats = counts.join(fences, "category").groupBy("category", "n", "q1", "median", "q3").agg(
+    joined = ranked.select("category", "sales_amount", "_c").join(_fences(ranked), "category")
+    stats = joined.groupBy("category", "n", "q1", "median", "q3").agg(
         F.min(F.when(inside_low, x)).alias("_wl"),
         F.max(F.when(inside_high, x)).alias("_wh"),
         F.coalesce(F.sum(F.when(~inside_low | ~inside_high, F.col("_c"))), F.lit(0)).alias("outliers"),
@@ -90,7 +92,7 @@ def amount_outliers(df: DataFrame) -> DataFrame:
     from ledgerline.operators.summaries import with_days
 
     values = box_values(df)
-    fences = _fences(values).select("category", "_lo", "_hi")
+    fences = _fences(ranked_values(values, "category", "sales_amount")).select("category", "_lo", "_hi")
     x = F.col("sales_amount")
     outside = (
         values.join(fences, "category")

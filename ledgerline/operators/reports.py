@@ -176,16 +176,10 @@ def performance_dashboard(df: DataFrame, top_n: int = 5) -> DataFrame:
 
     perf = category_performance(df)
     w = Window.orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_last())
-    ranked = perf.withColumn("rank", F.row_number().over(w))
-    bars = None
-    for measure, panel in PANELS.items():
-        part = ranked.select(
-            F.lit(panel).alias("panel"),
-            F.col("rank").cast("int").alias("rank"),
-            F.col("category").alias("label"),
-            F.col(measure).cast("double").alias("value"),
-        )
-        bars = part if bars is None else bars.unionByName(part)
+    panels = [F.struct(F.lit(panel).alias("panel"), F.col(m).cast("double").alias("value")) for m, panel in PANELS.items()]
+    ranked = perf.withColumn("rank", F.row_number().over(w).cast("int"))
+    bars = ranked.select("rank", F.col("category").alias("label"), F.explode(F.array(*panels)).alias("bar"))
+    bars = bars.select("bar.panel", "rank", "label", "bar.value")
     top = top_products(df, top_n)
     wt = Window.orderBy(
         F.col("total_sales").desc_nulls_last(), F.col("product_id").asc_nulls_last(), F.col("category").asc_nulls_last()
@@ -203,11 +197,17 @@ def category_day_cube(days: DataFrame) -> DataFrame:
     """Rows and revenue per (day, category), per day, per category and overall.
 
     One cube aggregation; grouping_id tells the levels apart, so a null day or
-    category in the data is never mistaken for a subtotal.
+    category in the data is never mistaken for a subtotal. A marker row that counts
+    nothing is added before it, as a cube over no rows has no overall row.
     """
-    cube = days.cube("date", "category").agg(
+    rows = days.select("date", "category", "sales_amount", F.lit(1).alias("weight"))
+    marker = days.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("double").alias("sales_amount"), F.lit(0).alias("weight"),
+    )
+    cube = rows.unionByName(marker).cube("date", "category").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("transactions"),
+        F.sum("weight").alias("transactions"),
         money_sum_decimal(F.col("sales_amount")).cast("double").alias("sales"),
     )
     level = (
@@ -216,20 +216,5 @@ def category_day_cube(days: DataFrame) -> DataFrame:
         .when(F.col("gid") == 2, "category")
         .otherwise("all")
     )
-    cubed = cube.select(level.alias("level"), "date", "category", "transactions", "sales")
-    # A cube over no rows has no grand-total row; add the zero row in that case
-    # only. It is derived from the cube's own output (whose exchange is reused),
-    # not from a second scan of the input.
-    empty_total = (
-        cube.where(F.col("gid") == 3)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") == 0)
-        .select(
-            F.lit("all").alias("level"),
-            F.lit(None).cast("string").alias("date"),
-            F.lit(None).cast("string").alias("category"),
-            F.lit(0).cast("long").alias("transactions"),
-            F.lit(None).cast("double").alias("sales"),
-        )
-    )
-    return cubed.unionByName(empty_total)
+    kept = cube.where((F.col("transactions") > 0) | (F.col("gid") == 3))
+    return kept.select(level.alias("level"), "date", "category", "transactions", "sales")

@@ -2,14 +2,11 @@
 
 Each keeps a bounded summary per group or per task instead of the group's
 values: quantile sketches (percentile_approx), HyperLogLog++ distinct counts,
-Misra-Gries heavy-hitter counters and Bernoulli sampling.
+frequent-items sketches and Bernoulli sampling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,47 +46,20 @@ def approx_distinct_products(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def heavy_hitter_products(df: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitter_products(df: DataFrame, share: float = 0.01, counters: int = 20_000) -> DataFrame:
     """Products with at least `share` of all rows, found in one pass over the table.
 
-    Each task reduces its rows to a Misra-Gries summary of `counters` entries
-    (error at most its rows / (counters+1)); summaries are merged by a grouped
-    sum and pruned once more. An estimate never exceeds the true count and
-    undercounts by at most N / (counters+1), so reporting estimates of at least
-    share*N - N/(counters+1) returns every product at or above the share.
+    A frequent-items sketch of `counters` products per task gives each count within about
+    4 / counters of all rows. A product is listed if its estimate is within a twentieth of the share.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Exact counts of this task's rows, then the Misra-Gries prune: subtract
-        # the (k+1)-th largest count from all and keep what stays positive. The
-        # task's row count travels along under a null product id, so the table
-        # is read once.
-        counts: pd.Series = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            counts = counts.add(b["product_id"].dropna().value_counts(), fill_value=0)
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        ids = list(counts.index.astype(object)) + [None]
-        yield pd.DataFrame({"product_id": ids, "n": list(counts.to_numpy().astype("int64")) + [rows]})
-
-    local = df.select("product_id").mapInPandas(summarize, "product_id string, n long")
-    merged = local.groupBy("product_id").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("product_id").isNull()).select(F.sum("n")).scalar()
-    products = merged.where(F.col("product_id").isNotNull())
-    # Second prune over the merged counters keeps the error bound of one summary.
-    top = products.orderBy(F.col("n").desc()).limit(counters + 1)
-    cut = top.select(F.when(F.count(F.lit(1)) > counters, F.min("n")).otherwise(F.lit(0))).scalar()
-    floor_ = total * F.lit(share) - total / F.lit(counters + 1)
-    kept = products.select("product_id", (F.col("n") - cut).alias("est")).where(F.col("est") > 0)
-    slack = total / F.lit(counters + 1)
-    return kept.where(F.col("est") >= floor_).select(
-        "product_id",
-        # The midpoint of the estimate's error interval [est, est + slack].
-        F.round(F.col("est") + slack / 2).cast("long").alias("transactions"),
-        (F.round(F.col("est") + slack / 2) * 100.0 / total).alias("share_pct"),
+    most = int(2 / share)  # no more products than 1 / share can have the share
+    found = df.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col("product_id"), F.lit(most), F.lit(max(counters, most))).alias("items"),
+    )
+    items = found.select("total", F.explode("items").alias("i")).select("total", "i.item", "i.count")
+    return items.where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * (share * 0.95))).select(
+        F.col("item").alias("product_id"), F.col("count").alias("transactions"), (F.col("count") * 100.0 / F.col("total")).alias("share_pct")
     )
 
 

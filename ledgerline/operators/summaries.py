@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import with_normalized_day
 from ledgerline.functions.money import money_mean, money_sum, money_sum_decimal, safe_ratio
+from ledgerline.saved import saved
 
 
 def with_days(df: DataFrame) -> DataFrame:
@@ -112,33 +113,26 @@ def monthly_category_sales(days: DataFrame) -> DataFrame:
     )
 
 
-# A wide table is for reading side by side; beyond this many categories it is
-# refused rather than built.
-MAX_PIVOT_COLUMNS = 1000
+def category_month_pivot(days: DataFrame) -> DataFrame:
+    """Monthly revenue, one column per category, by name with the null category last.
 
-
-def category_month_pivot(days: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
-    """Monthly revenue, one column per category (null category under 'null').
-
-    The category list is found by a distinct aggregation on the executors and
-    only that short list, checked against max_columns, reaches the driver; the
-    pivot itself is one aggregation.
+    A column has its category's text, and `null` for the null category. Column names ignore
+    case and category texts do not, so a name that is taken gets a number behind it. The rows
+    are reduced to one per month and category before they are spread over the columns.
     """
-    found = (
-        days.select("category").distinct().orderBy(F.col("category").asc_nulls_last()).limit(max_columns + 1).collect()
-    )
-    if len(found) > max_columns:
-        raise ValueError(f"more than {max_columns} categories; use monthly_category_sales for the long table")
-    labels = ["null" if r[0] is None else r[0] for r in found]
-    keyed = days.withColumn("month", F.substring("date", 1, 7)).withColumn(
-        "_cat", F.coalesce(F.col("category"), F.lit("null"))
-    )
-    return (
-        keyed.groupBy("month")
-        .pivot("_cat", labels)
-        .agg(money_sum(F.col("sales_amount")))
-        .orderBy(F.col("month").asc_nulls_first())
-    )
+    monthly = saved(monthly_category_sales(days).select("month", "category", "total_sales"), "monthly-sales")
+    categories = [r[0] for r in monthly.select("category").distinct().orderBy(F.col("category").asc_nulls_last()).collect()]
+    taken, columns = {"month"}, []
+    for category in categories:
+        name = label = "null" if category is None else category
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{label} ({number})", number + 1
+        taken.add(name.lower())
+        own = F.col("category").eqNullSafe(F.lit(category))
+        columns.append(F.max(F.when(own, F.col("total_sales"))).alias(name))
+    months = monthly.groupBy("month").agg(*columns) if columns else monthly.select("month")
+    return months.orderBy(F.col("month").asc_nulls_first())
 
 
 def distinct_categories(days: DataFrame) -> DataFrame:

@@ -106,15 +106,20 @@ def test_scatter_sample_is_a_subset_of_the_right_size(spark, sf001, sales_rows):
     assert abs(total - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 1
 
 
-def test_pivot_matches_long_table(spark, sf001):
-    wide = sales_jobs.category_month_pivot(spark, sf001).collect()
-    long = {(r.month, r.category if r.category is not None else "null"): r.total_sales
-            for r in sales_jobs.monthly_category_sales(spark, sf001).collect()}
-    for row in wide:
-        d = row.asDict()
-        month = d.pop("month")
-        for cat, v in d.items():
-            assert v == long.get((month, cat))
+def test_pivot_matches_long_table(spark, sf001, tmp_path):
+    wide = sales_jobs.category_month_pivot(spark, sf001)
+    wide.write.parquet(str(tmp_path / "wide"))
+    long = sales_jobs.monthly_category_sales(spark, sf001).collect()
+    assert len(wide.columns) == 1 + len({r.category for r in long})
+    values = sorted(v for row in wide.collect() for v in row[1:] if v is not None)
+    assert values == sorted(r.total_sales for r in long if r.total_sales is not None)
+
+
+def test_pivot_columns_that_differ_in_case_only(spark):
+    rows = [("p", c, float(2**i), 1, "2024-01-01") for i, c in enumerate(["Apparel", "apparel", None, "null", "Month", "a,b"])]
+    wide = summaries.category_month_pivot(spark.createDataFrame(rows, SALES_SCHEMA))
+    names = dict(zip(wide.columns[1:], wide.first()[1:]))
+    assert names == {"Apparel": 1.0, "Month (2)": 16.0, "a,b": 32.0, "apparel (2)": 2.0, "null": 8.0, "null (2)": 4.0}
 
 
 def test_segments_cover_every_product_once(spark, sf001):
@@ -167,3 +172,12 @@ def test_no_registered_job_reads_a_fixed_folder():
             if name.endswith(".py"):
                 with open(os.path.join(dirpath, name)) as fh:
                     assert "/root/testdata" not in fh.read()
+
+
+def test_anomalies_without_category_and_with_equal_amounts(spark):
+    rows = [(f"n{i}", None, 5000.0 + i, 1, "2024-01-01") for i in range(20)]
+    rows += [(f"c{i}", "c", 12.0 + i % 3, 1, "2024-01-01") for i in range(200)]
+    rows += [(f"e{i}", "equal", 10.0, 1, "2024-01-01") for i in range(200)] + [("odd", "equal", 9e6, 1, "2024-01-01")]
+    scored = models.transaction_anomaly_scores(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert len(scored) == len(rows)
+    assert {r.product_id for r in scored if r.is_anomaly} == {"odd", *(f"n{i}" for i in range(20))}
