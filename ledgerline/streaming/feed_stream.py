@@ -4,12 +4,11 @@ The landing system appends one record per dropped file (file_name, arrived_at,
 source) to an arrivals folder as Parquet files; their text lines are in the
 feed_lines table. Each job reads the arrivals folder as a file stream (oldest
 files first), finds each micro-batch's lines, parses them as the batch loader
-does and updates its output. Each micro-batch pushes its file names into the
-line scan, so stored lines of other files are skipped, not re-read; the
-watermarked job joins the stream to the lines (a stream-static equi-join) so
-that Spark's state store can close days by event time. Progress lives in a checkpoint folder on shared storage, so a job
-stopped at any moment resumes where it stopped: a file's lines are never
-missed and never counted twice.
+does and updates its output. A micro-batch takes all files that wait unless it is
+given a limit, so the stored lines are read once per trigger; lines of files that are
+not in the batch are dropped by an equi-join before they are parsed. Progress lives in
+a checkpoint folder on shared storage, so a job stopped at any moment resumes where it
+stopped: a file's lines are never missed and never counted twice.
 
 Sinks are exactly-once: Spark's Parquet file sink (committed files are listed
 in its own log, so readers never see a half-written batch), or foreachBatch
@@ -19,12 +18,11 @@ rewrites the same folder, and a folder appears only once fully written).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.dates import with_normalized_day
+from ledgerline.functions.dates import utc_day, with_normalized_day
 from ledgerline.functions.money import combine_parts, micro_part, money_sum, whole_part
 from ledgerline.operators import reports
 from ledgerline.sources.feed import scan_feed
@@ -40,24 +38,17 @@ def arrivals_stream(spark: SparkSession, arrivals: str, files_per_batch: int | N
     return reader.parquet(arrivals)
 
 
-# Broadcasting a micro-batch's file records is safe only when the batch size is
-# capped; this is the largest cap for which it is used.
-BROADCAST_FILES_LIMIT = 100_000
-
-
-def arriving_rows(arrivals: DataFrame, feed_lines: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+def arriving_rows(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Parsed rows of each arriving file, day normalized, with its arrival time.
 
-    Only files that arrive contribute; lines of files never announced are not
-    read. When each micro-batch holds at most `files_per_batch` file records
-    (a bound enforced by the source), those records are broadcast to the line
-    scan, so the lines are never shuffled; otherwise the planner's join is used.
+    For a micro-batch, lines of other files are dropped before any is parsed. Both joins
+    are on file_name, so where the lines are shuffled at all, they are shuffled once. A
+    stream can't be joined to its own rows again; its lines are parsed first.
     """
-    rows = with_normalized_day(scan_feed(feed_lines))
-    files = arrivals.select("file_name", "arrived_at")
-    if files_per_batch is not None and files_per_batch <= BROADCAST_FILES_LIMIT:
-        files = F.broadcast(files)
-    return files.join(rows, "file_name")
+    files = files.select("file_name", "arrived_at")
+    if not files.isStreaming:
+        feed_lines = feed_lines.join(files.select("file_name"), "file_name", "left_semi")
+    return files.join(with_normalized_day(scan_feed(feed_lines)), "file_name")
 
 
 INGEST_COLUMNS = ["file_name", "line_no", "product_id", "category", "sales_amount", "quantity", "date", "arrived_at"]
@@ -70,26 +61,8 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-# The most file records one micro-batch of the appending jobs takes by default;
-# it bounds the file-name list pushed into the line scan.
-FILES_PER_BATCH = 1000
-
-
-def batch_rows(batch_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Parsed rows of one micro-batch's files, with their arrival times.
-
-    The batch's file names (at most its maxFilesPerTrigger) are read to the
-    driver and pushed into the line scan as an IN filter, so Parquet skips the
-    row groups of all other files instead of scanning every stored line.
-    """
-    names = [r[0] for r in batch_files.select("file_name").distinct().collect()]
-    lines = feed_lines.where(F.col("file_name").isin(names))
-    rows = with_normalized_day(scan_feed(lines))
-    return F.broadcast(batch_files.select("file_name", "arrived_at")).join(rows, "file_name")
-
-
 def _append_batches(
-    spark: SparkSession, arrivals: str, checkpoint: str, files_per_batch: int, until_caught_up: bool, handle
+    spark: SparkSession, arrivals: str, checkpoint: str, files_per_batch: int | None, until_caught_up: bool, handle
 ) -> StreamingQuery:
     stream = arrivals_stream(spark, arrivals, files_per_batch)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -104,7 +77,7 @@ def ingest(
     feed_lines: DataFrame,
     table: str,
     checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Append every arriving file's parsed rows to a Parquet sales table, exactly once.
@@ -116,7 +89,7 @@ def ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_rows(batch, feed_lines).select(*INGEST_COLUMNS)
+        rows = arriving_rows(batch, feed_lines).select(*INGEST_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
@@ -129,13 +102,13 @@ def high_value_alerts(
     table: str,
     checkpoint: str,
     threshold: float = 1000.0,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Emit each arriving row with sales_amount >= threshold once, as its file lands."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch_rows(batch, feed_lines).where(F.col("sales_amount") >= F.lit(threshold))
+        rows = arriving_rows(batch, feed_lines).where(F.col("sales_amount") >= F.lit(threshold))
         rows.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
@@ -158,17 +131,12 @@ def _latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return versions.where(F.col("batch") == newest).drop("batch")
 
 
-def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest totals written by a batch before `batch_id`, or None."""
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    earlier = versions.where(F.col("batch") < batch_id)
-    newest = earlier.agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    return earlier.where(F.col("batch") == newest).drop("batch")
+def _totals_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The totals that the batch before `batch_id` wrote; the first batch has none before it.
+
+    Missing totals of a later batch fail the job, as going on would count from zero again.
+    """
+    return spark.read.parquet(f"{folder}/batch={batch_id - 1}") if batch_id else None
 
 
 def _keep_current(
@@ -180,12 +148,12 @@ def _keep_current(
     keys: list[str],
     partial,
     finish,
-    files_per_batch: int,
+    files_per_batch: int | None,
     until_caught_up: bool,
 ) -> StreamingQuery:
     """Keep a grouped result current as files arrive.
 
-    Each micro-batch reads only its own files' lines (batch_rows), reduces them
+    Each micro-batch reads only its own files' lines (arriving_rows), reduces them
     to additive totals per key (partial), adds the totals of the previous batch
     (read back from Parquet, so lineage never grows) and writes the new totals
     to result/_totals/batch=<id> and finish(totals) to result/batch=<id>. A
@@ -195,8 +163,8 @@ def _keep_current(
     totals_folder = f"{result}/_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = partial(batch_rows(batch, feed_lines))
-        before = _version_before(spark, totals_folder, batch_id)
+        fresh = partial(arriving_rows(batch, feed_lines))
+        before = _totals_before(spark, totals_folder, batch_id)
         if before is not None:
             sums = [F.sum(c).alias(c) for c in fresh.columns if c not in keys]
             fresh = before.unionByName(fresh).groupBy(*keys).agg(*sums)
@@ -217,7 +185,7 @@ def _money(prefix: str = "") -> Column:
 
 def live_daily_trends(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
+    files_per_batch: int | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep the daily trend table current (totals per day)."""
 
@@ -239,7 +207,7 @@ def live_daily_trends(
 
 def live_category_performance(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
+    files_per_batch: int | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep the category performance table current (sums and counts per category;
     means derived from them when the table is published)."""
@@ -268,7 +236,7 @@ def live_category_performance(
 
 def live_insights_report(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int = FILES_PER_BATCH, until_caught_up: bool = True,
+    files_per_batch: int | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep the one-row insights report current.
 
@@ -297,13 +265,16 @@ def watermarked_daily_sales(
     spark: SparkSession, arrivals: str, feed_lines: DataFrame, table: str, checkpoint: str,
     lateness: str = "3 days", files_per_batch: int | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Daily revenue, each day closed once the watermark (latest day seen minus
-    `lateness`) passes it; rows for a closed day are dropped. Closed days are
-    appended to a Parquet table exactly once; state holds only open days."""
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines, files_per_batch).where(
-        F.col("date").isNotNull()
-    )
-    timed = rows.withColumn("day_start", F.to_timestamp(F.col("date"), "yyyy-MM-dd"))
+    """Daily revenue, each day closed once the watermark reaches it; rows for a closed day are dropped.
+
+    The watermark is the latest day seen minus `lateness`. A row counts as seen on its
+    business day or the day its file arrived, whichever is earlier, so one dated far ahead
+    doesn't close the days before it. Closed days are appended to a Parquet table exactly
+    once; state holds only open days.
+    """
+    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines).where(F.col("date").isNotNull())
+    day = F.least(F.to_date("date", "yyyy-MM-dd"), utc_day(F.col("arrived_at")))
+    timed = rows.withColumn("day_start", day.cast("timestamp"))
     agg = (
         timed.withWatermark("day_start", lateness)
         .groupBy("day_start", "date")
