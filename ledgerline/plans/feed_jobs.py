@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import distributions, feeds, ranking, reports, summaries
+from ledgerline.saved import saved
 from ledgerline.session import shared_folder
 from ledgerline.sources import sinks
 from ledgerline.sources.feed import load_feed, quarantine, scan_feed
@@ -106,11 +107,18 @@ def analyze(loaded: DataFrame, threshold: float = 1000.0, top_n: int = 10) -> An
     )
 
 
-def analyze_job(spark: SparkSession, folder: str, threshold: float = 1000.0, top_n: int = 10) -> DataFrame:
-    """The default analysis run; side tables are written next to the loaded copy."""
+def analyze_job(
+    spark: SparkSession, folder: str, threshold: float = 1000.0, top_n: int = 10, target: str | None = None
+) -> DataFrame:
+    """The default analysis run.
+
+    Below `target` (a new folder of the shared one unless given) it writes the tables
+    row_count, category_performance, top_products and high_value_rows.
+    """
     loaded = stage_loaded(spark, folder)
     run = analyze(loaded, threshold, top_n)
-    out = _run_folder(spark, "analysis")
+    out = target or _run_folder(spark, "analysis")
+    spark.range(1).select(F.lit(run.row_count).cast("long").alias("row_count")).write.parquet(f"{out}/row_count")
     run.category_performance.write.parquet(f"{out}/category_performance")
     run.top_products.write.parquet(f"{out}/top_products")
     run.high_value_rows.write.parquet(f"{out}/high_value_rows")
@@ -123,20 +131,21 @@ def script_summary(scanned: DataFrame, threshold: float = 1000.0) -> tuple[DataF
     return summaries.category_summary(rows), ranking.high_value_sales(rows, threshold)
 
 
-def script_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    summary, high = script_summary(scan_feed(read_feed_lines(spark, folder), keep_lines=False))
-    high.write.parquet(_run_folder(spark, "script") + "/high_value_sales")
+def script_summary_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The category summary over raw rows; writes the table high_value_sales below `target`."""
+    summary, high = script_summary(saved(scan_feed(read_feed_lines(spark, folder), keep_lines=False), "scanned"))
+    high.write.parquet((target or _run_folder(spark, "script")) + "/high_value_sales")
     return summary
 
 
 # -- chart data -----------------------------------------------------------------------
 
 # One long layout for every chart panel: which figure and panel, the label
-# (category or product), the day, the bin, the measure's name and its value.
-CHART_COLUMNS = ["figure", "panel", "label", "date", "bin", "measure", "value"]
+# (category or product), the day, the bin (two in a grid), the measure's name and its value.
+CHART_COLUMNS = ["figure", "panel", "label", "date", "bin", "second_bin", "measure", "value"]
 
 
-def _long(df: DataFrame, figure: str, panel, label, date, bin_, measures: list[str]) -> DataFrame:
+def _long(df: DataFrame, figure: str, panel, label, date, bin_, measures: list[str], second_bin=None) -> DataFrame:
     none_s = F.lit(None).cast("string")
     rows = F.explode(
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
@@ -147,8 +156,9 @@ def _long(df: DataFrame, figure: str, panel, label, date, bin_, measures: list[s
         (label if label is not None else none_s).alias("label"),
         (date if date is not None else F.lit(None).cast("date")).alias("date"),
         (bin_ if bin_ is not None else F.lit(None).cast("long")).alias("bin"),
+        (second_bin if second_bin is not None else F.lit(None).cast("long")).alias("second_bin"),
         rows,
-    ).select("figure", "panel", "label", "date", "bin", "m.measure", "m.value")
+    ).select("figure", "panel", "label", "date", "bin", "second_bin", "m.measure", "m.value")
 
 
 def distribution_tables(loaded: DataFrame) -> DataFrame:
@@ -199,10 +209,10 @@ def distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return distribution_tables(stage_loaded(spark, folder))
 
 
-def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Bar panels of the dashboard; the quantity-amount grid is written beside them."""
+def dashboard_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bar panels of the dashboard; writes the quantity-amount table grid below `target`."""
     loaded = stage_loaded(spark, folder)
-    distributions.quantity_vs_amount(loaded).write.parquet(_run_folder(spark, "dashboard") + "/grid")
+    distributions.quantity_vs_amount(loaded).write.parquet((target or _run_folder(spark, "dashboard")) + "/grid")
     return reports.performance_dashboard(loaded)
 
 
@@ -219,7 +229,7 @@ def visualize_tables(loaded: DataFrame) -> DataFrame:
               F.col("date"), None, ["transactions", "sales"]),
         _long(dash, "dashboard", F.col("panel"), F.col("label"), None, F.col("rank").cast("long"), ["value"]),
         _long(grid, "dashboard", "quantity_vs_amount", F.col("category"), None,
-              (F.col("quantity_bin") * 100 + F.col("amount_bin")).cast("long"), ["transactions"]),
+              F.col("quantity_bin"), ["transactions"], F.col("amount_bin")),
     ]
     out = parts[0]
     for p in parts[1:]:

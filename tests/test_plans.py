@@ -62,18 +62,15 @@ def test_normalization_has_no_session_zone_dependence(spark, sf001):
     assert "from_utc_timestamp" not in p and "to_utc_timestamp" not in p
 
 
-def test_stream_batch_pushes_file_names_into_the_line_scan(spark, sf001):
-    import datetime as dt
+def test_a_stream_batch_drops_lines_of_other_files_first(spark, sf001):
+    from ledgerline.sources.tables import read_feed_files, read_feed_lines
+    from ledgerline.streaming.feed_stream import arriving_rows
 
-    from ledgerline.sources.tables import read_feed_lines
-    from ledgerline.streaming.feed_stream import batch_rows
-
-    files = spark.createDataFrame(
-        [("landing/x/a.csv", dt.datetime(2024, 1, 1), "web"), ("landing/x/b.csv", dt.datetime(2024, 1, 2), "web")],
-        "file_name string, arrived_at timestamp, source string",
-    )
-    text = formatted(batch_rows(files, read_feed_lines(spark, sf001)))
-    assert "In(file_name, [landing/x/a.csv,landing/x/b.csv])" in text
+    lines, batch = read_feed_lines(spark, sf001), read_feed_files(spark, sf001).limit(1)
+    rows = arriving_rows(batch, lines)
+    text = plan(rows)
+    assert "LeftSemi" in text and text.index("Generate") < text.index("LeftSemi")  # the day's step stands above the join
+    assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {batch.first().file_name}
 
 
 def test_amount_filter_runs_before_day_normalization(spark, sf001):
@@ -84,3 +81,48 @@ def test_amount_filter_runs_before_day_normalization(spark, sf001):
 def test_day_filters_do_not_repeat_the_normalization(spark, sf001):
     p = plan(sales_jobs.cumulative_daily_sales(spark, sf001))
     assert p.count("regexp_replace") <= 2
+
+
+def scans(df) -> int:
+    return plan(df).split("== Initial Plan ==")[0].count("FileScan parquet")
+
+
+def test_tables_are_read_no_more_than_needed(spark, sf001):
+    assert scans(sales_jobs.heavy_hitter_products(spark, sf001)) == 1
+    assert scans(sales_jobs.category_day_cube(spark, sf001)) == 1
+    assert scans(sales_jobs.performance_dashboard(spark, sf001)) == 2
+
+
+@pytest.mark.parametrize("job", [sales_jobs.amount_outliers, sales_jobs.transaction_anomaly_scores])
+def test_transactions_are_not_shuffled_by_category(spark, sf001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # below the size of the transaction table, above that of a table with a row per category
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+        assert "Exchange hashpartitioning" not in plan(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_side_tables_lie_in_the_target_folder(spark, sf001, tmp_path):
+    def rows(name):
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    loaded = feed_jobs.export_parquet(spark, sf001)
+    report = feed_jobs.analyze_job(spark, sf001, target=f"{tmp_path}/analysis").first()
+    assert rows("analysis/row_count").first()[0] == report.total_transactions == loaded.count()
+    assert rows("analysis/category_performance").count() == loaded.select("category").distinct().count()
+    assert rows("analysis/top_products").count() == 10
+    high = loaded.where("sales_amount >= 1000").count()
+    assert rows("analysis/high_value_rows").count() == high
+    feed_jobs.script_summary_job(spark, sf001, target=f"{tmp_path}/script")
+    assert rows("script/high_value_sales").count() == high
+    feed_jobs.dashboard_job(spark, sf001, target=f"{tmp_path}/dashboard")
+    used = loaded.where("category is not null and quantity is not null and sales_amount is not null")
+    grid = rows("dashboard/grid")
+    assert grid.agg({"transactions": "sum"}).first()[0] == used.count()
+    # the chart table holds the same grid, with a column for each of its two bins
+    figures = feed_jobs.visualize_job(spark, sf001)
+    cells = figures.where("panel = 'quantity_vs_amount'").selectExpr("label", "bin", "second_bin", "cast(value as long)")
+    assert set(map(tuple, cells.collect())) == set(map(tuple, grid.collect()))
+    assert {r[0] for r in figures.select("figure").distinct().collect()} == {"distribution", "trend", "dashboard"}
