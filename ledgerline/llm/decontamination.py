@@ -24,7 +24,8 @@ WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 COVERAGE = 20
 #: Test items whose texts take more bytes than this are matched in several passes, each with its own automaton.
-AUTOMATON_BYTES = 16_000_000
+#: An automaton takes about a hundred times the bytes of its texts in every Python worker.
+AUTOMATON_BYTES = 2_000_000
 
 SCAN = (
     "n_words long, n_hit long, item_ids array<long>, contaminated boolean, clean_text string"

@@ -138,7 +138,7 @@ def slow_overlap(text, items, window=13):
     return len(words), len(hit), sorted(found, key=str), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("seed,automaton_bytes", [(1, 16_000_000), (2, 60), (3, 16_000_000)])
+@pytest.mark.parametrize("seed,automaton_bytes", [(1, 2_000_000), (2, 60), (3, 2_000_000)])
 def test_benchmark_overlap(spark, monkeypatch, seed, automaton_bytes):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
     rng = random.Random(seed)
