@@ -153,11 +153,15 @@ def amount_histogram(df: DataFrame, bins: int = BINS) -> DataFrame:
     return histogram(df.where(finite(F.col("sales_amount"))), "sales_amount", bins)
 
 
+def scatter_points(df: DataFrame) -> DataFrame:
+    """The rows that a plot of quantity against amount can show, with the three columns it needs."""
+    drawn = F.col("category").isNotNull() & F.col("quantity").isNotNull() & finite(F.col("sales_amount"))
+    return df.where(drawn).select("category", "quantity", "sales_amount")
+
+
 def quantity_vs_amount(df: DataFrame, bins: int = BINS) -> DataFrame:
     """Counts per (category, quantity bin, amount bin); empty cells absent."""
-    used = df.where(
-        F.col("category").isNotNull() & F.col("quantity").isNotNull() & finite(F.col("sales_amount"))
-    )
+    used = scatter_points(df)
     qlo, qhi = _bounds(used, "quantity")
     alo, ahi = _bounds(used, "sales_amount")
     return used.groupBy(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import finite
+from ledgerline.operators.distributions import scatter_points
 
 # percentile_approx's accuracy: rank error at most n / accuracy, far inside 1 %.
 QUANTILE_ACCURACY = 10_000
@@ -65,9 +66,4 @@ def heavy_hitter_products(df: DataFrame, share: float = 0.01, counters: int = 20
 
 def scatter_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A Bernoulli sample of plottable rows (each kept with probability `fraction`)."""
-    used = df.where(
-        F.col("category").isNotNull() & F.col("quantity").isNotNull() & finite(F.col("sales_amount"))
-    )
-    return used.select("category", "quantity", "sales_amount").sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    return scatter_points(df).sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -8,11 +8,12 @@ the size of the transaction table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_sum_decimal
 from ledgerline.operators.summaries import category_trends
+from ledgerline.saved import saved
 
 TREND_ORIGIN = "2023-01-01"
 
@@ -139,6 +140,17 @@ def category_trend_fit(days: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame
     )
 
 
+def _category_points(days: DataFrame) -> DataFrame:
+    """Daily revenue per category as points (t, y), t in days since 1970, y null without an amount.
+
+    The category is wrapped in a struct, which equals another one that holds null too, so
+    that rows without a category stay together in joins.
+    """
+    daily = category_trends(days).where(F.col("date").isNotNull())
+    points = daily.select(F.struct("category").alias("key"), F.unix_date(F.to_date("date")).alias("t"), F.col("sales").alias("y"))
+    return saved(points, "category-points")
+
+
 def daily_revenue_forecast(days: DataFrame, horizon: int = 14, season: int = 7) -> DataFrame:
     """Forecast each category's daily revenue for `horizon` days after the data ends.
 
@@ -148,38 +160,67 @@ def daily_revenue_forecast(days: DataFrame, horizon: int = 14, season: int = 7)
     fit is a handful of aggregates per category; the forecast rows are
     generated per category from the fitted coefficients.
     """
-    daily = category_trends(days).where(F.col("date").isNotNull())
-    t = F.unix_date(F.to_date("date"))
-    pts = daily.select("category", t.alias("t"), F.coalesce(F.col("sales"), F.lit(0.0)).alias("y"))
-    span = pts.groupBy("category").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    end = pts.agg(F.max("t")).scalar()
+    points = _category_points(days)
+    end = points.agg(F.max("t")).scalar()
+    return _forecast(points.where("y is not null"), end, horizon, season).select(
+        "key.category",
+        F.date_from_unix_date(F.col("t")).cast("string").alias("date"),
+        "forecast_sales",
+        "trend_per_day",
+    )
+
+
+def forecast_accuracy(days: DataFrame, held_out: int = 14) -> DataFrame:
+    """Per category, how far the forecast of the last `held_out` days would have been off.
+
+    The forecast is made from the days before them alone. Errors are means of absolute
+    differences over the days with sales; average_error is that of forecasting the mean
+    daily revenue of the history for every day.
+    """
+    points = _category_points(days)
+    cut = (points.agg(F.max("t")).first()[0] or 0) - held_out
+    points = points.where("y is not null")
+    history = points.where(F.col("t") <= cut)
+    ahead = _forecast(history, F.lit(cut), held_out, 7)
+    means = history.groupBy("key").agg(F.avg("y").alias("mean"))
+    compared = points.where(F.col("t") > cut).join(ahead, ["key", "t"]).join(means, "key")
+    return compared.groupBy("key").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("y") - F.col("forecast_sales"))).alias("forecast_error"),
+        F.avg(F.abs(F.col("y") - F.col("mean"))).alias("average_error"),
+    ).select("key.category", "days", "forecast_error", "average_error")
+
+
+def _forecast(pts: DataFrame, end: Column, horizon: int, season: int) -> DataFrame:
+    """Forecasts for the `horizon` days after day `end`, from points up to then."""
+    span = pts.groupBy("key").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
     # Fill the days of each category's span with 0 revenue where it had no rows.
     grid = span.select(
-        "category", F.explode(F.sequence(F.col("t0"), F.col("t1"))).alias("t")
+        "key", F.explode(F.sequence(F.col("t0"), F.col("t1"))).alias("t")
     )
-    full = grid.join(pts, ["category", "t"], "left").select(
-        "category", "t", F.coalesce(F.col("y"), F.lit(0.0)).alias("y")
+    full = grid.join(pts, ["key", "t"], "left").select(
+        "key", "t", F.coalesce(F.col("y"), F.lit(0.0)).alias("y")
     )
-    fit = full.groupBy("category").agg(
+    fit = full.groupBy("key").agg(
         F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("intercept"),
     )
-    resid = full.join(fit, "category").select(
-        "category",
+    resid = full.join(fit, "key").select(
+        "key",
         (F.col("t") % season).alias("phase"),
         (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("r"),
     )
-    seasonal = resid.groupBy("category", "phase").agg(F.avg("r").alias("seasonal"))
+    seasonal = resid.groupBy("key", "phase").agg(F.avg("r").alias("seasonal"))
     ahead = fit.select(
-        "category",
+        "key",
         "slope",
         "intercept",
         F.explode(F.sequence(end + 1, end + horizon)).alias("t"),
     )
-    out = ahead.withColumn("phase", F.col("t") % season).join(seasonal, ["category", "phase"], "left")
+    out = ahead.withColumn("phase", F.col("t") % season).join(seasonal, ["key", "phase"], "left")
     return out.select(
-        "category",
-        F.date_from_unix_date(F.col("t")).cast("string").alias("date"),
+        "key",
+        "t",
         (F.col("intercept") + F.col("slope") * F.col("t") + F.coalesce(F.col("seasonal"), F.lit(0.0))).alias(
             "forecast_sales"
         ),

@@ -9,17 +9,18 @@ parsing the text again for each table.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import distributions, feeds, ranking, reports, summaries
+from ledgerline.operators import daily_table, distributions, feeds, ranking, reports, summaries
 from ledgerline.saved import saved
 from ledgerline.session import shared_folder
 from ledgerline.sources import sinks
-from ledgerline.sources.feed import load_feed, quarantine, scan_feed
+from ledgerline.sources.feed import checked_lines, data_lines, load_feed, quarantine, scan_feed, skipped_first_lines
 from ledgerline.sources.tables import read_feed_files, read_feed_lines
 
 
@@ -82,6 +83,48 @@ def export_by_day(spark: SparkSession, folder: str, target: str | None = None) -
     return sinks.read_by_day(spark, target)
 
 
+def clean_sales_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The trusted sales table: no repeated deliveries, no faulty lines, every line accounted for.
+
+    Below `target` (a new folder of the shared one unless given) it writes the tables
+    skipped_files (deliveries that repeat an earlier file), quarantine (faulty lines of the
+    other files and why) and sales, which it returns. It fails if their lines don't add up
+    to the data lines.
+    """
+    files, lines = read_feed_files(spark, folder), read_feed_lines(spark, folder)
+    out = target or _run_folder(spark, "clean")
+    feeds.redelivered_files(files, lines).write.parquet(f"{out}/skipped_files")
+    repeated = spark.read.parquet(f"{out}/skipped_files").select("file_name").distinct().withColumn("repeated", F.lit(True))
+    checked = saved(checked_lines(lines).join(repeated, "file_name", "left"), "checked-lines")
+    first = checked.where("repeated is null")
+    first.where("problems != ''").select("file_name", "line_no", "line", "problems").write.parquet(f"{out}/quarantine")
+    first.where("problems = ''").drop("line", "problems", "repeated").write.parquet(f"{out}/sales")
+    sales = spark.read.parquet(f"{out}/sales")
+    found = sales.count(), spark.read.parquet(f"{out}/quarantine").count(), checked.where("repeated").count()
+    expected = data_lines(lines).count()
+    if sum(found) != expected:
+        raise RuntimeError(f"{expected} data lines, but loaded, quarantined and skipped are {found}")
+    return sales
+
+
+def daily_refresh_job(spark: SparkSession, folder: str, table: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """Update the stored daily sales at `table` with files that arrived after `since`; returns the changed days.
+
+    `since` is 30 days before the latest arrival unless given. Without `table`, one is first
+    made below the shared folder from the files up to then.
+    """
+    files, lines = read_feed_files(spark, folder), read_feed_lines(spark, folder)
+    if since is None:
+        latest = files.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
+        moment = F.timestamp_micros(F.lit(latest - 30 * 86_400_000_000))
+    else:
+        moment = F.lit(since)
+    if table is None:
+        table = _run_folder(spark, "daily") + "/sales"
+        daily_table.update_daily_table(files.where(F.col("arrived_at") <= moment), lines, table)
+    return daily_table.update_daily_table(files, lines, table, moment)
+
+
 # -- the analysis run ---------------------------------------------------------------
 
 
@@ -241,6 +284,37 @@ def visualize_job(spark: SparkSession, folder: str) -> DataFrame:
     return visualize_tables(stage_loaded(spark, folder))
 
 
+def full_run_job(
+    spark: SparkSession, folder: str, target: str | None = None, format_name: str = "csv",
+    threshold: float = 1000.0, top_n: int = 10,
+) -> DataFrame:
+    """Load, analyze, prepare all figures and export in one run; returns what was written where.
+
+    The loaded rows are exported in the given format, all other tables as Parquet, each to a
+    folder of its name below `target`, whose earlier content it replaces. An unknown format
+    fails before anything is written.
+    """
+    sinks.check_format(format_name)
+    out = target or _run_folder(spark, "full_run")
+    loaded = stage_loaded(spark, folder)
+    tables = {
+        "category_performance": summaries.category_performance(loaded),
+        "top_products": ranking.top_products(loaded, top_n),
+        "high_value": ranking.high_value_filter(loaded, threshold),
+        "insights_report": reports.insights_report(loaded),
+        "sales_distribution": distribution_tables(loaded),
+        "trend_analysis": trend_table(loaded),
+        "performance_dashboard": reports.performance_dashboard(loaded),
+        "quantity_vs_amount": distributions.quantity_vs_amount(loaded),
+    }
+    sinks.export(loaded, f"{out}/sales_data", format_name)
+    written = [("sales_data", f"{out}/sales_data", loaded.count())]
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        written.append((name, f"{out}/{name}", spark.read.schema(table.schema).parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(written, "table_name string, path string, row_count long")
+
+
 # -- landing-folder audits -------------------------------------------------------------
 
 
@@ -256,6 +330,10 @@ def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.feed_file_summary(read_feed_files(spark, folder), read_feed_lines(spark, folder))
 
 
+def skipped_data_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return skipped_first_lines(read_feed_lines(spark, folder))
+
+
 def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.unreadable_values(read_feed_lines(spark, folder))
 

@@ -249,6 +249,11 @@ FROM f JOIN sale_records s ON s.category = f.category AND isfinite(s.sales_amoun
 GROUP BY f.category, f.n, f.q1, f.median, f.q3
 """
 
+SCATTER_POINTS_SQL = """
+SELECT category, quantity, sales_amount FROM sale_records
+WHERE category IS NOT NULL AND quantity IS NOT NULL AND isfinite(sales_amount)
+"""
+
 AMOUNT_OUTLIERS_SQL = f"""
 WITH {DAYS},
 q AS (SELECT category, quantile_cont(sales_amount, 0.25) AS q1, quantile_cont(sales_amount, 0.75) AS q3
@@ -461,16 +466,20 @@ def _quantity(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?\\d+') THEN TRY_CAST({text} AS INTEGER) END"
 
 
-# Data lines with their raw field texts f1..f5 and field count nf.
-FEED_FIELDS = f"""
+def _fields_of(lines: str) -> str:
+    """Lines that meet a condition and aren't empty, with their raw field texts f1..f5 and field count nf."""
+    return f"""
 SELECT file_name, line_no, line, len(tok) AS nf,
        {_unquote('tok[1]')} AS f1, {_unquote('tok[2]')} AS f2, {_unquote('tok[3]')} AS f3,
        {_unquote('tok[4]')} AS f4, {_unquote('tok[5]')} AS f5
 FROM (SELECT *, regexp_extract_all(',' || t, '{_FIELD}', 1) AS tok
       FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM feed_lines)
-      WHERE line_no > 1 AND t <> '')
+      WHERE {lines} AND t <> '')
 """
 
+
+FEED_FIELDS = _fields_of("line_no > 1")
+
 CSV_SCAN_SQL = f"""
 SELECT file_name, line_no, f1 AS product_id, f2 AS category, {_amount('f3')} AS sales_amount,
        {_quantity('f4')} AS quantity, f5 AS date
@@ -544,6 +553,27 @@ SELECT file_name, arrived_at, original_file FROM m WHERE k = 1
 """
 
 
+SKIPPED_DATA_LINES_SQL = f"""
+SELECT * FROM (SELECT file_name, f1 AS product_id, f2 AS category, {_amount('f3')} AS sales_amount,
+                      {_quantity('f4')} AS quantity, f5 AS date FROM ({_fields_of("line_no = 1")}))
+WHERE sales_amount IS NOT NULL OR quantity IS NOT NULL OR {NORMALIZED_DAY} IS NOT NULL
+"""
+
+CLEAN_SALES_LOAD_SQL = f"""
+SELECT s.file_name, s.line_no, s.product_id, s.category, s.sales_amount, s.quantity, {normalized_day_sql('s.date')} AS date
+FROM ({CSV_SCAN_SQL}) s
+WHERE s.file_name NOT IN (SELECT file_name FROM ({REDELIVERED_FILES_SQL}))
+  AND (s.file_name, s.line_no) NOT IN (SELECT (file_name, line_no) FROM ({LOAD_QUARANTINE_SQL}))
+"""
+
+DAILY_REFRESH_SQL = f"""
+WITH r AS (SELECT *, arrived_at <= (SELECT max(arrived_at) - INTERVAL 720 HOURS FROM feed_files) AS old FROM ({LISTED_ROWS_SQL}))
+SELECT date, count(*) FILTER (old) AS previous_transactions, count(*) AS transactions,
+       CAST(sum({EXACT}) FILTER (old) AS DOUBLE) AS previous_sales, {MONEY_SUM} AS sales
+FROM r GROUP BY date HAVING bool_or(NOT old)
+"""
+
+
 def over_loaded(sql: str) -> str:
     """A sales-table query run over the rows loaded from the dropped files."""
     return f"WITH sale_records AS ({LOADED_SQL}) SELECT * FROM ({sql})"

@@ -165,6 +165,10 @@ def quantity_vs_amount(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.quantity_vs_amount(_sales(spark, folder))
 
 
+def scatter_points(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.scatter_points(_sales(spark, folder))
+
+
 def revenue_pareto(spark: SparkSession, folder: str, p: float = 80.0) -> DataFrame:
     return ranking.revenue_pareto(_sales(spark, folder), p)
 
@@ -223,6 +227,10 @@ def daily_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 14)
     return timeseries.daily_revenue_forecast(_days(spark, folder), horizon)
 
 
+def forecast_accuracy(spark: SparkSession, folder: str, held_out: int = 14) -> DataFrame:
+    return timeseries.forecast_accuracy(_days(spark, folder), held_out)
+
+
 # -- sketches and models ----------------------------------------------------------
 
 

@@ -26,15 +26,16 @@ _TEXT = "_text"
 _TOKENS = "_tokens"
 
 
+def split_lines(feed_lines: DataFrame) -> DataFrame:
+    """The lines that are not empty, with the array of their field texts."""
+    text = strip_final_cr(F.col("line"))
+    return feed_lines.where(text != "").withColumn(_TEXT, text).withColumn(_TOKENS, field_texts(F.col(_TEXT)))
+
+
 def data_lines(feed_lines: DataFrame) -> DataFrame:
     """Lines that hold data: every file's line 1 is its header and is skipped,
     whatever it holds, and empty lines are skipped. Adds the array of field texts."""
-    text = strip_final_cr(F.col("line"))
-    return (
-        feed_lines.where((F.col("line_no") > 1) & (text != ""))
-        .withColumn(_TEXT, text)
-        .withColumn(_TOKENS, field_texts(F.col(_TEXT)))
-    )
+    return split_lines(feed_lines.where(F.col("line_no") > 1))
 
 
 def _typed_fields(tokens: Column) -> list[Column]:
@@ -68,13 +69,24 @@ def load_feed(feed_lines: DataFrame, strict: bool = False) -> DataFrame:
     return with_normalized_days(scan_feed(feed_lines, keep_lines=False), strict).select(*SALES_COLUMNS)
 
 
-def line_problems(feed_lines: DataFrame, keep_day: bool = False) -> DataFrame:
-    """Each data line with the list of problems found while loading it.
+def skipped_first_lines(feed_lines: DataFrame) -> DataFrame:
+    """First lines that hold a sale and no header, which the loader skips like any first line.
+
+    A first line is a sale if its amount, its quantity or its day can be read where a data
+    line has them. The date stays as text.
+    """
+    first = split_lines(feed_lines.where(F.col("line_no") == 1))
+    rows = first.select("file_name", *_typed_fields(F.col(_TOKENS)), field(F.col(_TOKENS), 5).alias("_day"))
+    readable = F.col("sales_amount").isNotNull() | F.col("quantity").isNotNull() | F.col("_day").isNotNull()
+    return with_normalized_day(rows, "_day").where(readable).drop("_day")
+
+
+def checked_lines(feed_lines: DataFrame) -> DataFrame:
+    """Each data line with its loaded values (the day normalized) and the problems found while loading it.
 
     field_count: not exactly five fields; missing: one of the five absent or
     empty; amount / quantity: present and non-empty but unreadable; date:
-    present and non-empty but its normalized day is null. With keep_day the
-    line's normalized day comes along as `day`.
+    present and non-empty but its normalized day is null.
     """
     lines = data_lines(feed_lines)
     tokens = F.col(_TOKENS)
@@ -94,16 +106,25 @@ def line_problems(feed_lines: DataFrame, keep_day: bool = False) -> DataFrame:
         ("date", date_text.isNotNull() & F.col("_day").isNull()),
     ]
     flags = [F.when(cond, F.lit(name)) for name, cond in checks]
-    extra = [F.col("_day").alias("day")] if keep_day else []
     return fields.select(
         "file_name",
         "line_no",
         "line",
         F.concat_ws(",", *flags).alias("problems"),
-        *extra,
+        F.col("_f1").alias("product_id"),
+        F.col("_f2").alias("category"),
+        read_amount(amount_text).alias("sales_amount"),
+        read_quantity(quantity_text).alias("quantity"),
+        F.col("_day").alias("date"),
     )
 
 
+def line_problems(feed_lines: DataFrame, keep_day: bool = False) -> DataFrame:
+    """The problems of checked_lines alone; with keep_day, the line's normalized day as `day`."""
+    extra = [F.col("date").alias("day")] if keep_day else []
+    return checked_lines(feed_lines).select("file_name", "line_no", "line", "problems", *extra)
+
+
 def quarantine(feed_lines: DataFrame) -> DataFrame:
     """Data lines that load with a lost or unreadable value, and why.
 

@@ -72,6 +72,10 @@ CASES = {
     "script_summary_job": (feed_jobs.script_summary_job, R.SCRIPT_SUMMARY_JOB_SQL, True),
     "dashboard_job": (feed_jobs.dashboard_job, R.DASHBOARD_JOB_SQL, False),
     "trend_job": (feed_jobs.trend_job, R.TREND_JOB_SQL, False),
+    "scatter_points": (S.scatter_points, R.SCATTER_POINTS_SQL, False),
+    "skipped_data_lines": (feed_jobs.skipped_data_lines, R.SKIPPED_DATA_LINES_SQL, False),
+    "clean_sales_load": (feed_jobs.clean_sales_load, R.CLEAN_SALES_LOAD_SQL, False),
+    "daily_refresh_job": (feed_jobs.daily_refresh_job, R.DAILY_REFRESH_SQL, False),
 }
 
 
