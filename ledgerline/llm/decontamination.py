@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import slices
 from ledgerline.llm.words import LETTERS_AND_DIGITS, Words, split_words, text_bytes
+from ledgerline.saved import saved
 from ledgerline.sources.tables import read_table
 
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 COVERAGE = 20
 #: Test items whose texts take more bytes than this are matched in several passes, each with its own automaton.
-#: An automaton takes about a hundred times the bytes of its texts in every Python worker.
+#: An automaton takes about a hundred times the bytes of its texts in every Python worker. The documents are
+#: stored between passes, as the workers of passes in one job would hold all automatons at once.
 AUTOMATON_BYTES = 2_000_000
 
-SCAN = (
-    "n_words long, n_hit long, item_ids array<long>, contaminated boolean, clean_text string"
-)
+SCAN = "n_words long, n_hit long, item_ids array<long>, contaminated boolean, clean_text string"
 
 
 class ItemAutomaton:
@@ -178,6 +178,8 @@ def scan_for_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         part = keyed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([tuple(r) for r in part.collect()], window))
         scanned = scanned.mapInArrow(_scan(automaton, number == passes - 1), f"row {row_type}, text string, hits array<int>, {SCAN}")
+        if number < passes - 1:
+            scanned = saved(scanned, "benchmark-pass")
     return scanned.drop("text", "hits")
 
 
