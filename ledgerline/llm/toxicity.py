@@ -46,7 +46,7 @@ def word_features(word: bytes) -> list[int]:
 
 @dataclass
 class Sentences:
-    """The sentences of a batch that have words. Sentence i has words first[i] to first[i + 1]."""
+    """The sentences of a batch that have words. Sentence i has words first[i] to first[i + 1], each word once."""
 
     codes: np.ndarray  # number of each word among the distinct ones
     distinct: list[bytes]
@@ -65,7 +65,12 @@ class Sentences:
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(words))[: len(first)] - 1
         ends = words.starts[last] + np.diff(words.offsets)[last]
-        return cls(codes, distinct, np.append(first, len(words)), np.searchsorted(first, words.bounds), words.starts[first], ends)
+        # a word counts once in a sentence, or a harmless one could add up to any score by repetition
+        sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
+        own = np.unique(sentence * len(distinct) + codes)
+        edges = np.searchsorted(own, np.arange(len(first) + 1) * len(distinct))
+        codes = own % max(len(distinct), 1)
+        return cls(codes, distinct, edges, np.searchsorted(first, words.bounds), words.starts[first], ends)
 
 
 @dataclass

@@ -166,6 +166,13 @@ def test_hit_spans_are_cut_from_clean_documents(spark):
     assert kept[3].n_chars == 4
 
 
+def test_a_repeated_word_counts_once_in_a_sentence():
+    once, often = (toxicity.Sentences.of(pa.array(["", text, None])) for text in ("so B a. b", "a b So" + " B so" * 500 + ". b b"))
+    for found in (once, often):
+        sentences = [sorted(found.distinct[c] for c in found.codes[a:b]) for a, b in zip(found.first, found.first[1:])]
+        assert sentences == [[b"a", b"b", b"so"], [b"b"]] and found.bounds.tolist() == [0, 0, 2, 2]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents; those with the made-up bad words are toxic."""
