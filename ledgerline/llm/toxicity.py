@@ -30,7 +30,7 @@ from ledgerline.sources.tables import read_table
 #: Labelled documents that the model is fitted on at most, chosen by the hash of their ids.
 SAMPLE_DOCUMENTS = 12_000
 #: Features with a weight: those that tell the two labels apart best.
-MODEL_FEATURES = 5_000
+MODEL_FEATURES = 300
 #: A document is rejected, and a sentence named as offending, from this score on.
 THRESHOLD = 0.3
 
