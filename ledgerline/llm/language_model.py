@@ -8,7 +8,7 @@ documents, whose own n-grams are left out of the counts meanwhile; the final cou
 all documents to learn from.
 
 Texts are read once and kept as chunks of numbered words. Each chunk asks for the counts of
-its distinct n-grams, in blocks by ranges of their 64-bit hashes; the tasks that merge a
+its distinct n-grams, in blocks by ranges of their 64-bit hashes, sent as the gaps between them; the tasks that merge a
 range send each block's totals back to its chunk. So an n-gram travels once per chunk and
 not once per occurrence, whatever its frequency, and no task holds the whole model.
 """
@@ -30,7 +30,7 @@ from ledgerline.saved import saved
 from ledgerline.llm.words import split_words
 from ledgerline.sources.tables import read_table
 
-ORDER = 2
+ORDER = 3
 CHUNK_TOKENS = 3_000_000
 #: One in so many of the documents to learn from tunes the weights.
 TUNING_SHARE = 10
@@ -51,6 +51,18 @@ _ANSWER = "chunk long, level int, part int, tuning boolean, totals binary, other
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The values compressed, bytes of equal significance together: the upper ones are mostly alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes, np.uint8).reshape(size, len(planes) // size).T.copy().view(kind).ravel()
+
+
 class ChunkWriter:
     """Gathers documents until a chunk is full."""
 
@@ -77,7 +89,7 @@ class ChunkWriter:
         row = {
             "chunk": number, "tuning": self.tuning, "tokens": self.tokens, "doc_ids": self.doc_ids, "learn": self.learn,
             "bounds": np.append(0, np.cumsum(np.concatenate(self.sizes))),
-            "codes": np.concatenate(self.codes).astype("<i4").tobytes(),
+            "codes": packed(np.concatenate(self.codes).astype("<i4")),
             "words": np.fromiter(self.number, np.uint64, len(self.number)).tobytes(),
         }
         self.clear()
@@ -114,7 +126,7 @@ class Chunk:
 
     @classmethod
     def read(cls, row: dict) -> Chunk:
-        codes, words = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["words"], np.uint64)
+        codes, words = unpacked(row["codes"], "<i4"), np.frombuffer(row["words"], np.uint64)
         return cls(row["doc_ids"], np.array(row["learn"], bool), np.array(row["bounds"], np.int64), codes, words)
 
     def before(self, values: np.ndarray, first) -> np.ndarray:
@@ -157,7 +169,7 @@ def _ask(order: int, parts_bits: int):
                 edges = np.arange(1, 1 << parts_bits, dtype=np.uint64) << np.uint64(64 - parts_bits)
                 ends = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                 blocks = [
-                    (part, level, row["chunk"], row["tuning"], keys[a:b].tobytes(), counts[a:b].tobytes())
+                    (part, level, row["chunk"], row["tuning"], packed(np.diff(keys[a:b], prepend=np.uint64(0))), packed(counts[a:b]))
                     for part, (a, b) in enumerate(zip(ends, ends[1:]))
                     if a < b
                 ]
@@ -174,8 +186,8 @@ def _answer(blocks: pa.Table) -> pa.Table:
     Tuning chunks also get the totals without tuning documents.
     """
     rows = blocks.to_pylist()
-    keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-    counts = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows]).astype(np.float64)
+    keys = [np.cumsum(unpacked(r["keys"], "<u8"), dtype=np.uint64) for r in rows]
+    counts = np.concatenate([unpacked(r["counts"], "<u4") for r in rows]).astype(np.float64)
     tuning = np.repeat([r["tuning"] for r in rows], [len(k) for k in keys])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct)).astype("<u4")
@@ -184,7 +196,7 @@ def _answer(blocks: pa.Table) -> pa.Table:
     for row, own in zip(rows, keys):
         here = place[at : at + len(own)]
         at += len(own)
-        answers.append((row["chunk"], level, part, row["tuning"], totals[here].tobytes(), others[here].tobytes() if row["tuning"] else b"", 0, 0))
+        answers.append((row["chunk"], level, part, row["tuning"], packed(totals[here]), packed(others[here]) if row["tuning"] else b"", 0, 0))
     for tuned, sums in ((False, totals), (True, others)):
         answers.append((None, level, part, tuned, b"", b"", int(sums.sum(dtype=np.int64)), int((sums > 0).sum())))
     types = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
@@ -227,7 +239,7 @@ def _counts(chunk: Chunk, answers: pa.Table, order: int, column: str) -> list[np
     found = []
     for level in range(1, order + 1):
         rows = sorted((r["part"], r[column]) for r in answers.to_pylist() if r["level"] == level)
-        found.append(np.frombuffer(b"".join(r[1] for r in rows), "<u4")[chunk.ngrams(level)[1]])
+        found.append(np.concatenate([unpacked(r[1], "<u4") for r in rows])[chunk.ngrams(level)[1]])
     return found
 
 

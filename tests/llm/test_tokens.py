@@ -133,18 +133,36 @@ def test_language_model(spark):
     out = [r for r in found if not r.learned]
     assert sum(r.score for r in out) > 0.7 * sum(r.base_score for r in out)
     # the next words' probabilities after a known context add up to one
-    contexts = Counter(a for i, _ in rows if i % 4 for a, _ in zip(["\n", *tokens[i]], tokens[i]))
-    pairs = Counter(p for i, _ in rows if i % 4 for p in zip(["\n", *tokens[i]], tokens[i]))
-    first, second = model.weights
+    contexts, ngrams = Counter(), Counter()
+    for i, _ in rows:
+        padded = ["\n", "\n", *tokens[i]] if i % 4 else []
+        for end in range(2, len(padded)):
+            for start in range(end - 2, end + 1):
+                contexts[tuple(padded[start:end])] += 1
+                ngrams[tuple(padded[start : end + 1])] += 1
+    assert len(model.weights) == 3
 
     def chance(before, word):
-        unigram = first[model.bucket(np.array(total))] * counts[word] / total + (1 - first[model.bucket(np.array(total))]) / (distinct + 1)
-        weight = second[model.bucket(np.array(contexts[before]))]
-        return weight * pairs[before, word] / max(contexts[before], 1) + (1 - weight) * unigram
+        share = 1 / (distinct + 1)
+        for level, weights in enumerate(model.weights):
+            context = before[2 - level :]
+            weight = weights[model.bucket(np.array(contexts[context]))]
+            share = weight * ngrams[*context, word] / max(contexts[context], 1) + (1 - weight) * share
+        return share
+
+    for before in (("a", "b"), ("\n", "a"), ("unknown", "a")):
+        assert sum(chance(before, w) for w in [*counts, "unknown"]) == pytest.approx(1)
+    for row in found:
+        padded = ["\n", "\n", *tokens[row.doc_id]]
+        assert row.score == pytest.approx(sum(math.log10(chance(tuple(padded[i - 2 : i]), padded[i])) for i in range(2, len(padded))))
+
 
-    assert sum(chance("a", w) for w in [*counts, "unknown"]) == pytest.approx(1)
-    (unseen,) = [r.score for r in found if r.doc_id == 402]
-    assert unseen == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["\n", "never", "seen"], ["never", "seen", "\n"])))
+def test_a_word_can_depend_on_the_two_before_it(spark):
+    # after "a" alone, "a" and "b" are equally likely (-0.3); after two words only one of them is
+    rows = [(i, " ".join("aabb"[(i // 4 + k) % 4] for k in range(40))) for i in range(200)]
+    scored, _ = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 > 0)
+    out = [r for r in scored.collect() if not r.learned]
+    assert sum(r.score for r in out) > -0.15 * sum(r.n_tokens for r in out)
 
 
 def test_chat_examples(spark):
