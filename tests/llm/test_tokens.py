@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import uuid
 from collections import Counter
 
@@ -207,6 +208,27 @@ def test_licences(spark):
     }
 
 
+def test_wrapped_licences(spark):
+    # made-up files: notices as they are wrapped in source trees, between other lines
+    def wrapped(text, mark, width=70):
+        return "\n".join(mark + line for line in textwrap.wrap(text, width))
+
+    whole = {name: licences.NOTICES[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")}
+    whole |= {name: licences.NOTICES[name][1] for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0")}
+    files, expected = [], {}
+    for name, text in whole.items():
+        for kind, mark, width in (("a", "# ", 70), ("b", " * ", 45), ("c", "", 78)):
+            path = f"{name}/{kind}/LICENSE"
+            files.append((path, f"{mark}Copyright (c) 2020 Some Body\n{wrapped(text, mark, width)}\nimport numpy\nvalue = numpy.zeros(3)\n"))
+            files.append((f"{name}/{kind}/src/code.py", "print(1)"))
+            expected |= {path: (name, path), f"{name}/{kind}/src/code.py": (name, path)}
+    opening = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but changing it is not allowed.\n\n                            Preamble\n"
+    files += [("gpl/COPYING", opening), ("gpl/x.c", "int x;")] + [(f"other/{i}.txt", f"plain words number {i}\nof the other kind") for i in range(300)]
+    expected |= {"gpl/COPYING": ("GPL-3.0", "gpl/COPYING"), "gpl/x.c": ("GPL-3.0", "gpl/COPYING")}
+    found = licences.file_licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()
+    assert {r.path: (r.licence, r.stated_in) for r in found} == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     byte, word, pieces = map(tokenizer_path, ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
