@@ -29,8 +29,10 @@ from ledgerline.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on at most, chosen by the hash of their ids.
 SAMPLE_DOCUMENTS = 12_000
-#: Features with a weight: those that tell the two labels apart best.
+#: Features with a weight at least: those that tell the two labels apart best.
 MODEL_FEATURES = 300
+#: All others have one too whose link to a label is no chance; of all features tested, the chance that any is one wrongly.
+SIGNIFICANCE = 0.05
 #: A document is rejected, and a sentence named as offending, from this score on.
 THRESHOLD = 0.3
 
@@ -161,6 +163,24 @@ def fit_weights(
     return theta[:-1], float(theta[-1])
 
 
+def _surprise(found, expected):
+    return F.when(found > 0, found * F.log(found / expected)).otherwise(0.0)
+
+
+def telling_features(counts: DataFrame, rate: float) -> np.ndarray:
+    """The features to weigh, ascending, given in how many toxic (a) and in how many documents (n) each occurs.
+
+    By Chernoff's bound a feature without a link to the label, which is toxic at this rate, strays
+    as far as this one to the same side with a chance of exp(-surprise) at most.
+    """
+    expected = F.col("n") * rate
+    best = counts.orderBy(((F.col("a") - expected) ** 2 / expected).desc(), "feature").limit(MODEL_FEATURES)
+    surprise = _surprise(F.col("a"), expected) + _surprise(F.col("n") - F.col("a"), F.col("n") - expected)
+    certain = counts.where(surprise >= float(np.log(2 * max(counts.count(), 1) / SIGNIFICANCE)))
+    rows = best.select("feature").collect() + certain.select("feature").collect()
+    return np.unique(np.array([row[0] for row in rows], np.int64).view(np.uint64))
+
+
 def fit_sentence_model(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Fit the model to labelled documents: docs has doc_id and text, labels doc_id and toxic (0 or 1).
 
@@ -175,15 +195,8 @@ def fit_sentence_model(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     if not positive:
         return SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
     counts = sample.mapInArrow(_feature_counts, "feature long, in_toxic long, in_all long").groupBy("feature")
-    expected = F.col("n") * (positive / total)
-    best = (
-        counts.agg(F.sum("in_toxic").alias("a"), F.sum("in_all").alias("n"))
-        .where("n >= 3")
-        .orderBy(((F.col("a") - expected) ** 2 / expected).desc(), "feature")
-        .limit(MODEL_FEATURES)
-        .select("feature")
-    )
-    features = np.sort(np.array([row[0] for row in best.collect()], np.int64).view(np.uint64))
+    counts = counts.agg(F.sum("in_toxic").alias("a"), F.sum("in_all").alias("n")).where("n >= 3")
+    features = telling_features(saved(counts, "feature-counts"), positive / total)
     rows = sample.mapInArrow(_examples(features), "toxic int, sentences int, at array<int>, feature array<int>").toArrow()
     bounds = np.append(0, np.cumsum(rows["sentences"].to_numpy()))
     sizes = pc.list_value_length(rows["at"]).to_numpy()

@@ -201,6 +201,19 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     assert [r.score for r in empty] == [0, 0]
 
 
+def test_toxicity_with_many_bad_words(spark):
+    # made-up words, each in twelve toxic documents
+    rng = random.Random(4)
+    bad = ["x" + "".join(rng.sample("abcdefghijk", 3)) for _ in range(900)]
+    bad = sorted(set(bad))[:450]
+    rows = [(". ".join(f"one {w} two" for w in part), 1) for _ in range(12) for part in np.array(rng.sample(bad, 450)).reshape(-1, 6).tolist()]
+    rows += [(". ".join(" ".join(rng.choices(["one", "two", "three", "four"], k=3)) for _ in range(6)), 0) for _ in range(3600)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_sentence_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_texts(spark.createDataFrame([(f"one {w} two",) for w in bad], "text string"), model)
+    assert found.where(f"score >= {toxicity.THRESHOLD}").count() == len(bad)
+
+
 def test_toxicity_without_labels(odd):
     labels = odd.sparkSession.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.clean_documents(odd, labels).count() == len(ODD)
