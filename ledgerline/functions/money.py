@@ -3,19 +3,27 @@
 Amounts are doubles. Summing doubles gives a total that depends on the order
 rows meet in, so it changes with partitioning. Each amount is instead split
 into whole dollars and millionths of a dollar, two 64-bit integers whose sums
-are exact (and, under ANSI mode, fail loudly rather than wrap on overflow);
-the two sums are combined per group as a decimal. The total is the same on one
-core or a thousand executors, and the hot loop stays on primitive longs, about
-as cheap as a double sum and far cheaper than a decimal one.
+are exact (and, under ANSI mode, fail loudly rather than wrap on overflow).
+An amount of a trillion or more, where a double no longer holds millionths, is
+added up apart as a double, so a misread number can't fail a sum. A total is
+the struct of the three sums; totals of parts can be added and subtracted. It
+is the same on one core or a thousand executors, and the hot loop stays on
+primitive numbers, about as cheap as a double sum and far cheaper than a
+decimal one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 6
-MONEY_TYPE = f"decimal(28,{MONEY_SCALE})"
+#: Amounts from here on are added up as doubles.
+HUGE = 1e12
+MONEY_TOTAL = "struct<whole: bigint, micros: bigint, huge: double>"
+_MICROS = 1_000_000
+_PARTS = {"whole": "long", "micros": "long", "huge": "double"}
 
 
 def finite(x: Column) -> Column:
@@ -23,44 +31,58 @@ def finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-_MICROS = 1_000_000
+def money_parts(x: Column) -> dict[str, Column]:
+    """An amount's whole dollars below it, the millionths above them, or the amount itself if huge.
+
+    All are null for null, NaN or infinity.
+    """
+    ordinary = F.abs(x) < F.lit(HUGE)  # false for NaN and infinity
+    return {
+        "whole": F.when(ordinary, F.floor(x).cast("long")),
+        "micros": F.when(ordinary, F.round((x - F.floor(x)) * F.lit(float(_MICROS))).cast("long")),
+        "huge": F.when(finite(x) & ~ordinary, x),
+    }
 
 
-def exact_money(x: Column) -> Column:
-    """An amount as a decimal; NaN and infinity become null."""
-    return F.when(finite(x), x.cast(MONEY_TYPE))
+def money_total(x: Column) -> Column:
+    """The total of the non-null amounts, as an aggregate."""
+    return F.struct(*[F.sum(part).alias(name) for name, part in money_parts(x).items()])
 
 
-def whole_part(x: Column) -> Column:
-    """floor(amount) as a long; null for null, NaN or infinity."""
-    return F.when(finite(x), F.floor(x).cast("long"))
+def add_totals(total: Column, over: Callable[[Column], Column] = lambda part: part) -> Column:
+    """Totals added up, as an aggregate; `over` can make each sum a window's."""
+    return F.struct(*[over(F.sum(total[name])).alias(name) for name in _PARTS])
 
 
-def micro_part(x: Column) -> Column:
-    """The amount's fraction above floor(amount), in millionths (0 .. 1,000,000)."""
-    return F.when(finite(x), F.round((x - F.floor(x)) * F.lit(float(_MICROS))).cast("long"))
+def total_of_both(a: Column, b: Column) -> Column:
+    """a + b; what has no amounts, or is null, adds nothing."""
+    return F.struct(*[F.coalesce(a[name] + b[name], a[name], b[name]).alias(name) for name in _PARTS])
 
 
-def combine_parts(whole_sum: Column, micro_sum: Column) -> Column:
-    """Exact decimal total from the two long sums."""
-    return (
-        whole_sum.cast("decimal(38,6)") + (micro_sum.cast("decimal(38,0)") / F.lit(_MICROS)).cast("decimal(38,6)")
-    ).cast("decimal(38,6)")
+def total_difference(a: Column, b: Column) -> Column:
+    """a - b; a total without amounts counts as 0, a null one gives null."""
+    none = {name: F.lit(0).cast(kind) for name, kind in _PARTS.items()}
+    parts = [(F.coalesce(a[name], zero) - F.coalesce(b[name], zero)).alias(name) for name, zero in none.items()]
+    return F.when(a.isNotNull() & b.isNotNull(), F.struct(*parts))
 
 
-def money_sum_decimal(x: Column) -> Column:
-    """Exact sum of the non-null amounts as a decimal; null when there is none."""
-    return combine_parts(F.sum(whole_part(x)), F.sum(micro_part(x)))
+def money_value(total: Column) -> Column:
+    """A total as double; null where it has no amounts."""
+    ordinary = (
+        total["whole"].cast("decimal(38,6)") + (total["micros"].cast("decimal(38,0)") / F.lit(_MICROS)).cast("decimal(38,6)")
+    ).cast("double")
+    huge = total["huge"]
+    return F.when(huge.isNull(), ordinary).otherwise(huge + F.coalesce(ordinary, F.lit(0.0)))
 
 
 def money_sum(x: Column) -> Column:
     """Exact sum of non-null amounts as double; null when there is none."""
-    return money_sum_decimal(x).cast("double")
+    return money_value(money_total(x))
 
 
 def money_mean(x: Column) -> Column:
     """Mean of the non-null amounts: exact sum over their count."""
-    return F.try_divide(money_sum(x), F.count(whole_part(x)))
+    return F.try_divide(money_sum(x), F.count(F.when(finite(x), F.lit(1))))
 
 
 def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:

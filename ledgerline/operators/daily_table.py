@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import with_normalized_day
-from ledgerline.functions.money import money_sum_decimal
+from ledgerline.functions.money import MONEY_TOTAL, add_totals, money_total, money_value, total_of_both
 from ledgerline.operators.feeds import listed_rows
 from ledgerline.saved import saved
 
-STORED = "transactions long, sales decimal(38,6), loaded_until timestamp, date string"
+STORED = f"transactions long, sales double, total {MONEY_TOTAL}, loaded_until timestamp, date string"
 
 
 def update_daily_table(feed_files: DataFrame, feed_lines: DataFrame, table: str, since: Column | None = None) -> DataFrame:
@@ -33,11 +33,11 @@ def update_daily_table(feed_files: DataFrame, feed_lines: DataFrame, table: str,
         feed_files = feed_files.where(F.col("arrived_at") > since)
     lines = feed_lines.join(feed_files.select("file_name"), "file_name", "left_semi")
     arrived = with_normalized_day(listed_rows(feed_files, lines)).groupBy("date", "arrived_at").agg(
-        F.count(F.lit(1)).alias("rows"), money_sum_decimal(F.col("sales_amount")).alias("amount")
+        F.count(F.lit(1)).alias("rows"), money_total(F.col("sales_amount")).alias("amount")
     )
     before = stored.select(
         F.col("date").alias("stored_date"), F.col("transactions").alias("previous_transactions"),
-        F.col("sales").alias("previous_sales"), "loaded_until",
+        F.col("total").alias("previous_total"), "loaded_until",
     )
     fresh = arrived.join(before, arrived["date"].eqNullSafe(before["stored_date"]), "left").where(
         F.col("loaded_until").isNull() | (F.col("arrived_at") > F.col("loaded_until"))
@@ -45,17 +45,17 @@ def update_daily_table(feed_files: DataFrame, feed_lines: DataFrame, table: str,
     added = fresh.groupBy("date").agg(
         F.coalesce(F.max("previous_transactions"), F.lit(0)).alias("previous_transactions"),
         F.sum("rows").alias("rows"),
-        F.max("previous_sales").alias("previous_sales"),
-        F.sum("amount").alias("amount"),
+        F.max("previous_total").alias("previous_total"),
+        add_totals(F.col("amount")).alias("amount"),
         F.max("arrived_at").alias("loaded_until"),
     )
-    sales = F.coalesce(F.col("previous_sales") + F.col("amount"), "previous_sales", "amount").cast("decimal(38,6)")
+    total = total_of_both(F.col("previous_total"), F.col("amount"))
     changed = saved(
-        added.withColumn("transactions", F.col("previous_transactions") + F.col("rows")).withColumn("sales", sales), "changed-days"
+        added.withColumn("transactions", F.col("previous_transactions") + F.col("rows")).withColumn("total", total), "changed-days"
     )
-    days = changed.select("transactions", "sales", "loaded_until", "date")
+    days = changed.select("transactions", money_value(F.col("total")).alias("sales"), "total", "loaded_until", "date")
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
     return changed.select(
         "date", "previous_transactions", "transactions",
-        F.col("previous_sales").cast("double").alias("previous_sales"), F.col("sales").cast("double").alias("sales"),
+        money_value(F.col("previous_total")).alias("previous_sales"), money_value(F.col("total")).alias("sales"),
     )

@@ -119,23 +119,22 @@ def folded_category_performance(df: DataFrame) -> DataFrame:
 
     The analyses count 'Apparel', ' apparel' and 'APPAREL' as three categories;
     this report adds them up. Rows are first summed per stored category text
-    (partial aggregation, exact sums kept as whole-dollar and millionth parts),
+    (partial aggregation, exact totals kept in parts),
     so the Arrow-batched folding step sees only the distinct texts; the folded
     groups are then combined.
     """
-    from ledgerline.functions.money import combine_parts, micro_part, whole_part
+    from ledgerline.functions.money import add_totals, finite, money_total, money_value
 
     amt = F.col("sales_amount")
     per_text = df.groupBy("category").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("quantity").cast("long")).alias("_q"),
         F.count("quantity").alias("_nq"),
-        F.sum(whole_part(amt)).alias("_w"),
-        F.sum(micro_part(amt)).alias("_m"),
-        F.count(whole_part(amt)).alias("_na"),
+        money_total(amt).alias("_total"),
+        F.count(F.when(finite(amt), F.lit(1))).alias("_na"),
     )
     folded = per_text.withColumn("folded_category", folded_category(F.col("category")))
-    total = combine_parts(F.sum("_w"), F.sum("_m")).cast("double")
+    total = money_value(add_totals(F.col("_total")))
     out = folded.groupBy("folded_category").agg(
         F.sum("_n").alias("total_transactions"),
         F.sum("_q").alias("total_quantity"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import desc_nulls_last_key
+from ledgerline.functions.money import desc_nulls_last_key, money_parts, money_total, money_value
 from ledgerline.operators.summaries import category_summary, daily_trends, product_performance
 
 
@@ -113,12 +113,16 @@ def revenue_pareto(df: DataFrame, p: float = 80.0) -> DataFrame:
     from ledgerline.operators.running import running_sums
 
     products = product_performance(df).where(F.col("total_sales").isNotNull())
-    exact = products.withColumn("_s", F.col("total_sales").cast("decimal(38,6)"))
-    order = [F.col("_s").desc(), F.col("product_id").asc_nulls_last(), F.col("category").asc_nulls_last()]
-    ranked = running_sums(exact.withColumn("_one", F.lit(1).cast("long")), order, {"_s": "_upto", "_one": "rank"})
-    total = ranked.select(F.sum("_s")).scalar()
-    pct = (F.col("_upto").cast("double") * 100.0 / total.cast("double"))
-    before = (F.col("_upto") - F.col("_s")).cast("double") * 100.0 / total.cast("double")
+    parts = {name: F.coalesce(part, F.lit(0)) for name, part in money_parts(F.col("total_sales")).items()}
+    counted = products.select("*", F.lit(1).cast("long").alias("_one"), *[part.alias(f"_{name}") for name, part in parts.items()])
+    ranked = running_sums(counted, _product_order(), {"_one": "rank"} | {f"_{name}": f"_upto_{name}" for name in parts})
+    total = products.select(money_value(money_total(F.col("total_sales")))).scalar()
+
+    def share(prefix: str, less: str | None = None) -> Column:
+        sums = [(F.col(f"{prefix}{n}") - (F.col(f"{less}{n}") if less else F.lit(0))).alias(n) for n in parts]
+        return money_value(F.struct(*sums)) * 100.0 / total
+
+    pct, before = share("_upto_"), share("_upto_", "_")
     # A row belongs to the set when the share before it is still under p.
     return (
         ranked.where((total > 0) & (before < F.lit(p)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.formatting import currency, percent, whole_count
-from ledgerline.functions.money import desc_nulls_last_key, money_sum_decimal
+from ledgerline.functions.money import add_totals, desc_nulls_last_key, money_sum, money_total, money_value
 from ledgerline.operators.ranking import top_products
 from ledgerline.operators.summaries import category_performance, category_share
 
@@ -52,12 +52,13 @@ def report_totals(days: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        money_sum_decimal(F.col("sales_amount")).alias("revenue"),
+        money_total(F.col("sales_amount")).alias("total"),
     )
 
 
 def report_from_totals(grouped: DataFrame) -> DataFrame:
     """The one report row from report_totals' output."""
+    grouped = grouped.withColumn("revenue", money_value(F.col("total")))
     gid = F.col("gid")
     cat_key = desc_nulls_last_key(F.col("revenue"), F.col("category"))
     prod_key = desc_nulls_last_key(F.col("revenue"), F.col("product_id"), F.col("category"))
@@ -71,7 +72,7 @@ def report_from_totals(grouped: DataFrame) -> DataFrame:
     row = grouped.agg(
         F.sum(F.when(gid == _BY_CATEGORY, F.col("n"))).alias("rows"),
         F.sum(F.when(gid == _BY_CATEGORY, F.col("units"))).alias("units"),
-        F.sum(F.when(gid == _BY_CATEGORY, F.col("revenue"))).alias("revenue"),
+        money_value(add_totals(F.when(gid == _BY_CATEGORY, F.col("total")))).alias("revenue"),
         F.count(F.when(gid == _BY_CATEGORY, F.lit(1))).alias("n_cat"),
         pick(gid == _BY_CATEGORY, F.col("category"), cat_key).alias("top_cat"),
         pick(gid == _BY_CATEGORY, F.col("revenue"), cat_key).alias("top_cat_rev"),
@@ -85,20 +86,20 @@ def report_from_totals(grouped: DataFrame) -> DataFrame:
         pick(peak_ok, F.col("revenue"), day_key).alias("peak_rev"),
     )
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    revenue = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
+    revenue = F.coalesce(F.col("revenue"), F.lit(0.0))
     return row.select(
         rows.alias("total_transactions"),
         revenue.alias("total_sales"),
         F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("total_quantity"),
         F.when(rows > 0, revenue / rows).otherwise(F.lit(0.0)).alias("avg_sales_per_transaction"),
         F.when(F.col("n_cat") > 0, F.col("top_cat")).otherwise(F.lit("N/A")).alias("top_category"),
-        F.when(F.col("n_cat") > 0, F.col("top_cat_rev").cast("double")).otherwise(F.lit(0.0)).alias("top_category_sales"),
+        F.when(F.col("n_cat") > 0, F.col("top_cat_rev")).otherwise(F.lit(0.0)).alias("top_category_sales"),
         F.when(F.col("n_prod") > 0, F.col("top_prod")).otherwise(F.lit("N/A")).alias("top_product"),
-        F.when(F.col("n_prod") > 0, F.col("top_prod_rev").cast("double")).otherwise(F.lit(0.0)).alias("top_product_sales"),
+        F.when(F.col("n_prod") > 0, F.col("top_prod_rev")).otherwise(F.lit(0.0)).alias("top_product_sales"),
         F.coalesce(F.col("first_day"), F.lit("N/A")).alias("date_start"),
         F.coalesce(F.col("last_day"), F.lit("N/A")).alias("date_end"),
         F.when(F.col("n_peak") > 0, F.col("peak_day")).otherwise(F.lit("N/A")).alias("peak_sales_day"),
-        F.when(F.col("n_peak") > 0, F.col("peak_rev").cast("double")).otherwise(F.lit(0.0)).alias("peak_sales_amount"),
+        F.when(F.col("n_peak") > 0, F.col("peak_rev")).otherwise(F.lit(0.0)).alias("peak_sales_amount"),
     )
 
 
@@ -111,10 +112,10 @@ def sales_totals(df: DataFrame) -> DataFrame:
     """Rows, revenue, units and revenue per row over the whole table; zeros when empty."""
     agg = df.agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        money_sum_decimal(F.col("sales_amount")).alias("_rev"),
+        money_sum(F.col("sales_amount")).alias("_rev"),
         F.sum(F.col("quantity").cast("long")).alias("_units"),
     )
-    revenue = F.coalesce(F.col("_rev").cast("double"), F.lit(0.0))
+    revenue = F.coalesce(F.col("_rev"), F.lit(0.0))
     n = F.col("total_transactions")
     return agg.select(
         n,
@@ -208,7 +209,7 @@ def category_day_cube(days: DataFrame) -> DataFrame:
     cube = rows.unionByName(marker).cube("date", "category").agg(
         F.grouping_id().alias("gid"),
         F.sum("weight").alias("transactions"),
-        money_sum_decimal(F.col("sales_amount")).cast("double").alias("sales"),
+        money_sum(F.col("sales_amount")).alias("sales"),
     )
     level = (
         F.when(F.col("gid") == 0, "day_category")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import with_normalized_day
-from ledgerline.functions.money import money_mean, money_sum, money_sum_decimal, safe_ratio
+from ledgerline.functions.money import add_totals, money_mean, money_sum, money_total, money_value, safe_ratio
 from ledgerline.saved import saved
 
 
@@ -153,12 +153,11 @@ def category_share(df: DataFrame) -> DataFrame:
     per = (
         df.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.coalesce(money_sum(F.col("sales_amount")), F.lit(0.0)).alias("total_sales"))
-    )
-    total = per.select(F.sum(F.col("total_sales").cast("decimal(38,6)"))).scalar()
-    share = F.when(total == 0, F.lit(0.0)).otherwise(
-        F.col("total_sales").cast("decimal(38,6)").cast("double") * 100.0 / total.cast("double")
+        .agg(money_total(F.col("sales_amount")).alias("_total"))
+        .withColumn("total_sales", F.coalesce(money_value(F.col("_total")), F.lit(0.0)))
     )
+    total = per.select(F.coalesce(money_value(add_totals(F.col("_total"))), F.lit(0.0))).scalar()
+    share = F.when(total == 0, F.lit(0.0)).otherwise(F.col("total_sales") * 100.0 / total)
     return per.select("category", "total_sales", share.alias("share_pct")).orderBy(
         F.col("total_sales").desc(), F.col("category").asc()
     )
@@ -184,14 +183,13 @@ def refund_summary(df: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             F.count(F.when((amt < 0) & finite_amt, F.lit(1))).alias("refunds"),
-            money_sum_decimal(F.when(amt < 0, amt)).alias("_r"),
-            money_sum_decimal(F.when(amt > 0, amt)).alias("_g"),
+            money_sum(F.when(amt < 0, amt)).alias("_r"),
+            money_sum(F.when(amt > 0, amt)).alias("_g"),
+            money_sum(amt).alias("_net"),
         )
         .select(
             "category",
             "refunds",
-            F.coalesce(F.col("_r"), F.lit(0)).cast("double").alias("refund_amount"),
-            F.coalesce(F.col("_g"), F.lit(0)).cast("double").alias("gross_sales"),
-            (F.coalesce(F.col("_g"), F.lit(0)) + F.coalesce(F.col("_r"), F.lit(0))).cast("double").alias("net_sales"),
+            *[F.coalesce(c, F.lit(0.0)).alias(name) for c, name in (("_r", "refund_amount"), ("_g", "gross_sales"), ("_net", "net_sales"))],
         )
     )

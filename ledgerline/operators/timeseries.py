@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import money_sum_decimal
+from ledgerline.functions.money import add_totals, money_total, money_value, total_difference
 from ledgerline.operators.summaries import category_trends
 from ledgerline.saved import saved
 
@@ -19,32 +19,36 @@ TREND_ORIGIN = "2023-01-01"
 
 
 def _per_day(days: DataFrame) -> DataFrame:
-    """One row per non-null day: rows and exact revenue (0 when no amount)."""
+    """One row per non-null day: rows and the exact total of their amounts."""
     return (
         days.where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("daily_transactions"),
-            F.coalesce(money_sum_decimal(F.col("sales_amount")), F.lit(0).cast("decimal(38,6)")).alias("_sales"),
+            money_total(F.col("sales_amount")).alias("_sales"),
         )
     )
 
 
+def _dollars(total: Column) -> Column:
+    return F.coalesce(money_value(total), F.lit(0.0))
+
+
 def cumulative_daily_sales(days: DataFrame) -> DataFrame:
     """Running revenue and row totals by day, in day order.
 
     The running sums are a window over the per-day table (one row per calendar
     day with sales), which the calendar bounds to a few thousand rows however
-    many transactions there are. Revenue stays an exact decimal until output.
+    many transactions there are. Revenue stays an exact total until output.
     """
     daily = _per_day(days)
     upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "date",
         "daily_transactions",
-        F.col("_sales").cast("double").alias("daily_sales"),
+        _dollars(F.col("_sales")).alias("daily_sales"),
         F.sum("daily_transactions").over(upto).cast("long").alias("cumulative_transactions"),
-        F.sum("_sales").over(upto).cast("double").alias("cumulative_sales"),
+        _dollars(add_totals(F.col("_sales"), lambda part: part.over(upto))).alias("cumulative_sales"),
     ).orderBy("date")
 
 
@@ -60,16 +64,16 @@ def rolling_7day_sales(days: DataFrame) -> DataFrame:
     w = Window.orderBy("_d").rangeBetween(-6, 0)
     out = daily.select(
         "date",
-        F.col("_sales").cast("double").alias("daily_sales"),
-        F.sum("_sales").over(w).alias("_s7"),
+        _dollars(F.col("_sales")).alias("daily_sales"),
+        _dollars(add_totals(F.col("_sales"), lambda part: part.over(w))).alias("_s7"),
         F.sum("daily_transactions").over(w).alias("transactions_7d"),
     )
     return out.select(
         "date",
         "daily_sales",
-        F.col("_s7").cast("double").alias("sales_7d"),
+        F.col("_s7").alias("sales_7d"),
         F.col("transactions_7d").cast("long"),
-        (F.col("_s7").cast("double") / F.lit(7.0)).alias("avg_daily_sales_7d"),
+        (F.col("_s7") / F.lit(7.0)).alias("avg_daily_sales_7d"),
     ).orderBy("date")
 
 
@@ -86,14 +90,15 @@ def daily_sales_change(days: DataFrame) -> DataFrame:
         F.lag("date").over(w).alias("previous_date"),
         F.lag("_sales").over(w).alias("_prev"),
     )
-    change = F.col("_sales") - F.col("_prev")
+    change = money_value(total_difference(F.col("_sales"), F.col("_prev")))
+    previous = F.when(F.col("_prev").isNotNull(), _dollars(F.col("_prev")))
     return prev.select(
         "date",
-        F.col("_sales").cast("double").alias("daily_sales"),
+        _dollars(F.col("_sales")).alias("daily_sales"),
         "previous_date",
-        F.col("_prev").cast("double").alias("previous_sales"),
-        change.cast("double").alias("change"),
-        F.when(F.col("_prev") != 0, change.cast("double") * 100.0 / F.col("_prev").cast("double")).alias("change_pct"),
+        previous.alias("previous_sales"),
+        change.alias("change"),
+        F.when(previous != 0, change * 100.0 / previous).alias("change_pct"),
     ).orderBy("date")
 
 
@@ -106,14 +111,14 @@ def weekday_profile(days: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("days"),
             F.sum("daily_transactions").alias("transactions"),
-            F.sum("_sales").alias("_s"),
+            _dollars(add_totals(F.col("_sales"))).alias("_s"),
         )
         .select(
             "weekday",
             "days",
             F.col("transactions").cast("long"),
-            F.col("_s").cast("double").alias("total_sales"),
-            (F.col("_s").cast("double") / F.col("days")).alias("avg_daily_sales"),
+            F.col("_s").alias("total_sales"),
+            (F.col("_s") / F.col("days")).alias("avg_daily_sales"),
         )
         .orderBy("weekday")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import utc_day, with_normalized_day
-from ledgerline.functions.money import combine_parts, micro_part, money_sum, whole_part
+from ledgerline.functions.money import finite, money_parts, money_sum, money_value
 from ledgerline.operators import reports
 from ledgerline.sources.feed import scan_feed
 
@@ -176,11 +176,11 @@ def _keep_current(
 
 
 def _money_parts(amount) -> list:
-    return [F.sum(whole_part(amount)).alias("_w"), F.sum(micro_part(amount)).alias("_m")]
+    return [F.sum(part).alias(f"_{name}") for name, part in money_parts(amount).items()]
 
 
-def _money(prefix: str = "") -> Column:
-    return combine_parts(F.col(f"{prefix}_w"), F.col(f"{prefix}_m"))
+def _total() -> Column:
+    return F.struct(*[F.col(f"_{name}").alias(name) for name in ("whole", "micros", "huge")])
 
 
 def live_daily_trends(
@@ -198,7 +198,7 @@ def live_daily_trends(
     def finish(t: DataFrame) -> DataFrame:
         return t.select(
             "date", F.col("_n").alias("daily_transactions"), F.col("_q").alias("daily_quantity"),
-            _money().cast("double").alias("daily_sales"),
+            money_value(_total()).alias("daily_sales"),
         )
 
     return _keep_current(spark, arrivals, feed_lines, result, checkpoint, ["date"], partial, finish,
@@ -215,12 +215,12 @@ def live_category_performance(
     def partial(rows: DataFrame) -> DataFrame:
         return rows.groupBy("category").agg(
             F.count(F.lit(1)).alias("_n"), F.sum(F.col("quantity").cast("long")).alias("_q"),
-            F.count("quantity").alias("_nq"), F.count(whole_part(F.col("sales_amount"))).alias("_na"),
+            F.count("quantity").alias("_nq"), F.count(F.when(finite(F.col("sales_amount")), F.lit(1))).alias("_na"),
             *_money_parts(F.col("sales_amount")),
         )
 
     def finish(t: DataFrame) -> DataFrame:
-        total = _money().cast("double")
+        total = money_value(_total())
         return t.select(
             "category",
             F.col("_n").alias("total_transactions"),
@@ -255,7 +255,7 @@ def live_insights_report(
         )
 
     def finish(t: DataFrame) -> DataFrame:
-        return reports.report_from_totals(t.withColumn("revenue", _money()))
+        return reports.report_from_totals(t.withColumn("total", _total()))
 
     return _keep_current(spark, arrivals, feed_lines, result, checkpoint, keys, partial, finish,
                          files_per_batch, until_caught_up)
