@@ -29,7 +29,7 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     joined[inside] = words.data
     counts = np.diff(words.bounds)
     shingles = np.where(counts > 0, np.maximum(counts - shingle_words + 1, 1), 0)
-    first = np.repeat(words.bounds[:-1], shingles) + _within(shingles)
+    first = np.repeat(words.bounds[:-1], shingles) + within(shingles)
     last = np.minimum(first + shingle_words, np.repeat(words.bounds[1:], shingles)) - 1
     buffer, xxh64 = joined.tobytes(), xxhash.xxh64_intdigest
     spans = zip(begins[first].tolist(), ends[last].tolist())
@@ -38,7 +38,7 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return ((2 * ones > shingles[:, None]).astype(np.uint64) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def _within(sizes: np.ndarray) -> np.ndarray:
+def within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each of consecutive groups of the given sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
@@ -49,7 +49,7 @@ def _bit_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     if not len(hashes):
         return counts
     lanes = _SPREAD[hashes.view(np.uint8).reshape(-1, 8)]
-    parts = np.flatnonzero(_within(sizes) % 255 == 0)
+    parts = np.flatnonzero(within(sizes) % 255 == 0)
     sums = np.add.reduceat(lanes, parts, axis=0).view(np.uint8).reshape(-1, 64)
     filled = np.flatnonzero(sizes)
     starts = np.searchsorted(parts, (np.cumsum(sizes) - sizes)[filled])

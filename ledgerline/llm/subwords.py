@@ -48,11 +48,11 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 class BatchEncoder:
-    """Encodes batches of texts with one tokenizer file."""
+    """Encodes batches of texts with one tokenizer, or the one in a tokenizer file."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer: Tokenizer | str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = Tokenizer.from_file(tokenizer) if isinstance(tokenizer, str) else tokenizer
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([f"[{WIDE_BLANKS}]", *(f"(?i:{s})" for s in special)])
         self.lower_cases = '"type":"Lowercase"' in self.tokenizer.to_str(pretty=False)
@@ -69,8 +69,8 @@ class BatchEncoder:
             self.known.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in coded)))
         return [self.known[p] for p in pieces]
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the batch, each text's followed by end_id, and the texts' bounds in them."""
+    def encode(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the batch, each text's followed by end_id if there is one, and the texts' bounds in them."""
         texts = texts.cast(pa.large_string()).fill_null("")
         data, bounds = text_bytes(texts)
         cut, original = _cuts(data), data
@@ -84,7 +84,7 @@ class BatchEncoder:
         starts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(np.ascontiguousarray(data))]
         coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        ids = [*self._ids(coded.dictionary.to_pylist()), np.array([end_id], "<u4").tobytes()]
+        ids = [*self._ids(coded.dictionary.to_pylist()), b"" if end_id is None else np.array([end_id], "<u4").tobytes()]
         # each text's pieces are followed by one more piece, which holds the end id
         after = np.searchsorted(starts, bounds[1:])
         codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), after, len(ids) - 1)

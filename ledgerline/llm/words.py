@@ -50,8 +50,8 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The batch's UTF-8 bytes and the offsets of its texts in them; a null text is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The batch's UTF-8 bytes and the offsets of its texts, or binary values, in them; a null text is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -62,7 +62,11 @@ def split_words(texts: pa.Array, table: np.ndarray = BLANK_SEPARATED) -> Words:
     """Split every text of the batch into normalised words."""
     data, bounds = text_bytes(texts)
     data = table[data]
-    inside = data != SPACE
+    return marked_words(data, data != SPACE, bounds)
+
+
+def marked_words(data: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> Words:
+    """The words of texts that lie in `data` between `bounds`; `inside` tells which bytes belong to words."""
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = bounds[:-1][bounds[:-1] < len(data)]
