@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import daily_table, distributions, feeds, ranking, reports, summaries
+from ledgerline.operators import daily_table, deliveries, distributions, feeds, ranking, recovery, reports, summaries
 from ledgerline.saved import saved
 from ledgerline.session import shared_folder
 from ledgerline.sources import sinks
@@ -107,6 +107,21 @@ def clean_sales_load(spark: SparkSession, folder: str, target: str | None = None
     return sales
 
 
+def lost_sales_recovery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Sales lost to faulty values or as a file's first line, read again more leniently.
+
+    Repeated deliveries are left out. Below `target` (a new folder of the shared one unless
+    given) it writes the tables recovered and unresolved, and returns both together.
+    """
+    lines = read_feed_lines(spark, folder)
+    repeated = saved(feeds.redelivered_files(read_feed_files(spark, folder), lines).select("file_name").distinct(), "repeated-files")
+    out = target or _run_folder(spark, "recovery")
+    found = saved(recovery.recovered_lines(lines.join(repeated, "file_name", "left_anti")), "lost-lines")
+    found.where("unresolved is null").drop("unresolved").write.parquet(f"{out}/recovered")
+    found.where("unresolved is not null").write.parquet(f"{out}/unresolved")
+    return found
+
+
 def daily_refresh_job(spark: SparkSession, folder: str, table: str | None = None, since: dt.datetime | None = None) -> DataFrame:
     """Update the stored daily sales at `table` with files that arrived after `since`; returns the changed days.
 
@@ -326,6 +341,10 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.redelivered_files(read_feed_files(spark, folder), read_feed_lines(spark, folder))
 
 
+def corrected_deliveries(spark: SparkSession, folder: str, least_overlap: float = 0.8) -> DataFrame:
+    return deliveries.corrected_deliveries(read_feed_files(spark, folder), read_feed_lines(spark, folder), least_overlap)
+
+
 def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.feed_file_summary(read_feed_files(spark, folder), read_feed_lines(spark, folder))
 

@@ -619,6 +619,7 @@ STREAM_DAILY_TRENDS_SQL = over_listed(
 )
 STREAM_CATEGORY_PERFORMANCE_SQL = over_listed(CATEGORY_PERFORMANCE_SQL)
 STREAM_INSIGHTS_REPORT_SQL = over_listed(INSIGHTS_REPORT_SQL)
+STREAM_CLEAN_SALES_SQL = f"SELECT s.*, f.arrived_at FROM ({CLEAN_SALES_LOAD_SQL}) s JOIN feed_files f ON f.file_name = s.file_name"
 
 FOLDED_CATEGORY_PERFORMANCE_SQL = f"""
 SELECT lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))) AS folded_category,
@@ -629,3 +630,74 @@ SELECT lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))) AS
 FROM sale_records GROUP BY 1
 ORDER BY total_sales DESC NULLS LAST, folded_category ASC NULLS LAST
 """
+
+MISTYPED_PRODUCT_IDS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n, regexp_full_match(product_id, 'P[0-9]{6}') AS ok
+           FROM sale_records WHERE product_id IS NOT NULL GROUP BY 1),
+p AS (SELECT a.product_id, b.product_id AS likely, row_number() OVER (PARTITION BY a.product_id ORDER BY b.n DESC, b.product_id) AS k,
+             count(*) OVER (PARTITION BY a.product_id) AS candidates
+      FROM c a JOIN c b ON NOT a.ok AND b.ok AND length(a.product_id) BETWEEN 6 AND 8 AND levenshtein(a.product_id, b.product_id) = 1)
+SELECT c.product_id, c.n AS transactions, coalesce(candidates, 0) AS candidates, likely AS likely_product_id
+FROM c LEFT JOIN p ON p.product_id = c.product_id AND k = 1 WHERE NOT ok
+"""
+
+SALE_PRICE_CHANGES_SQL = f"""
+WITH {DAYS}, s AS (SELECT *, sales_amount / quantity AS unit_price FROM days
+                   WHERE date IS NOT NULL AND quantity > 0 AND sales_amount > 0 AND isfinite(sales_amount)),
+d AS (SELECT product_id, category, date, sum(sales_amount) / sum(quantity) AS price FROM s GROUP BY ALL),
+o AS (SELECT *, lag(date) OVER w AS previous_date, lag(price) OVER w AS previous_price
+      FROM d WINDOW w AS (PARTITION BY product_id, category ORDER BY date))
+SELECT s.product_id, s.category, s.date, quantity, unit_price, previous_date, previous_price, unit_price / previous_price AS price_ratio
+FROM s JOIN o ON s.product_id IS NOT DISTINCT FROM o.product_id AND s.category IS NOT DISTINCT FROM o.category AND s.date = o.date
+"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH {DAYS}, m AS (SELECT max(date)[:7] AS after, strftime(CAST(max(date)[:7] || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS before FROM days),
+p AS (SELECT category, product_id, coalesce(sum(sales_amount) FILTER (date[:7] = before), 0) AS s0,
+             coalesce(sum(sales_amount) FILTER (date[:7] = after), 0) AS s1, coalesce(sum(quantity) FILTER (date[:7] = before), 0) AS q0,
+             coalesce(sum(quantity) FILTER (date[:7] = after), 0) AS q1
+      FROM days, m WHERE date[:7] IN (before, after) AND quantity IS NOT NULL AND isfinite(sales_amount) GROUP BY ALL)
+SELECT category, sum(s0) AS sales_before, sum(s1) AS sales_after,
+       round(round(coalesce(sum((s1 / q1 - s0 / q0) * q1) FILTER (q0 > 0 AND q1 > 0), 0), 6), 2) AS price_effect,
+       round(round(coalesce(sum((q1 - q0) * s0 / q0) FILTER (q0 > 0 AND q1 > 0), 0), 6), 2) AS volume_effect,
+       round(round(coalesce(sum(s1 - s0) FILTER (NOT (q0 > 0 AND q1 > 0)), 0), 6), 2) AS range_effect
+FROM p GROUP BY category
+"""
+
+CORRECTED_DELIVERIES_SQL = """
+WITH t AS (SELECT DISTINCT file_name, arrived_at, regexp_replace(line, '\\r$', '') AS line FROM feed_lines JOIN feed_files USING (file_name)
+           WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''),
+n AS (SELECT file_name, count(*) AS n FROM t GROUP BY 1),
+b AS (SELECT x.file_name, y.file_name AS original_file, y.arrived_at, count(*) AS both_have
+      FROM t x JOIN t y ON x.line = y.line AND y.arrived_at < x.arrived_at GROUP BY ALL),
+o AS (SELECT b.*, both_have / (n.n + m.n - both_have) AS overlap, n.n - both_have AS added_lines, m.n - both_have AS removed_lines
+      FROM b JOIN n ON n.file_name = b.file_name JOIN n m ON m.file_name = original_file)
+SELECT file_name, original_file, overlap, added_lines, removed_lines FROM o WHERE overlap >= 0.8
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY overlap DESC, arrived_at, original_file) = 1
+"""
+
+
+def _lenient(fields: str) -> str:
+    """Lines read again with displayed amounts, whole decimal numbers and days written month first."""
+    number = "[+-]?(?:\\d+\\.?\\d*|\\.\\d+)(?:[eE][+-]?\\d+)?"
+    shown = "\\s*(?:\\$[+-]?|[+-]?\\$?)(?:(?:\\d{1,3}(?:,\\d{3})+|\\d+)\\.?\\d*|\\.\\d+)(?:[eE][+-]?\\d+)?\\s*"
+    day = "^\\s*(\\d{1,2})/(\\d{1,2})/(\\d{4})\\s*$"
+    return f"""
+SELECT file_name, line_no, f1 AS product_id, f2 AS category,
+       coalesce({_amount('f3')}, CASE WHEN regexp_full_match(f3, '{shown}') THEN CAST(regexp_replace(f3, '[$,\\s]', '', 'g') AS DOUBLE) END) AS sales_amount,
+       coalesce({_quantity('f4')}, CASE WHEN regexp_full_match(trim(f4), '{number}') AND CAST(trim(f4) AS DOUBLE) = floor(CAST(trim(f4) AS DOUBLE))
+                                        THEN TRY_CAST(CAST(trim(f4) AS DOUBLE) AS INTEGER) END) AS quantity,
+       coalesce({normalized_day_sql('f5')}, CASE WHEN regexp_matches(f5, '{day}')
+                THEN strftime(try_strptime(regexp_extract(f5, '{day}', 3) || '-' || lpad(regexp_extract(f5, '{day}', 1), 2, '0') || '-'
+                                           || lpad(regexp_extract(f5, '{day}', 2), 2, '0'), '%Y-%m-%d'), '%Y-%m-%d') END) AS date
+FROM ({fields})"""
+
+
+LOST_SALES_RECOVERY_SQL = f"""
+WITH l AS (SELECT * FROM ({_lenient(FEED_FIELDS)}) WHERE (file_name, line_no) IN (SELECT (file_name, line_no) FROM ({LOAD_QUARANTINE_SQL}))
+           UNION ALL SELECT * FROM ({_lenient(_fields_of("line_no = 1"))}) WHERE file_name IN (SELECT file_name FROM ({SKIPPED_DATA_LINES_SQL})))
+SELECT *, nullif(concat_ws(',', CASE WHEN product_id IS NULL THEN 'product_id' END, CASE WHEN category IS NULL THEN 'category' END,
+                           CASE WHEN sales_amount IS NULL THEN 'sales_amount' END, CASE WHEN quantity IS NULL THEN 'quantity' END,
+                           CASE WHEN date IS NULL THEN 'date' END), '') AS unresolved
+FROM l WHERE file_name NOT IN (SELECT file_name FROM ({REDELIVERED_FILES_SQL}))
+"""

@@ -6,9 +6,25 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import distributions, models, quality, ranking, reports, sketches, summaries, timeseries
+from ledgerline.operators import (
+    day_summaries,
+    distributions,
+    levels,
+    models,
+    prices,
+    product_ids,
+    quality,
+    ranking,
+    reports,
+    sketches,
+    summaries,
+    timeseries,
+)
+from ledgerline.session import shared_folder
 from ledgerline.sources.feed import with_normalized_days
 from ledgerline.sources.tables import read_sales
 
@@ -200,6 +216,37 @@ def product_multi_category(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_multi_category(_sales(spark, folder))
 
 
+def mistyped_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return product_ids.mistyped_product_ids(_sales(spark, folder))
+
+
+# -- prices and levels ------------------------------------------------------------
+
+
+def sale_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.sale_price_changes(_days(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.revenue_change_drivers(_days(spark, folder))
+
+
+def revenue_level_shifts(spark: SparkSession, folder: str, shortest: int = levels.SHORTEST_RUN) -> DataFrame:
+    return levels.revenue_level_shifts(_days(spark, folder), shortest)
+
+
+def day_range_summary(spark: SparkSession, folder: str, table: str | None = None, ranges: DataFrame | None = None) -> DataFrame:
+    """Store the table's days as summaries at `table` and answer ranges of days from them.
+
+    Without `table` they go to a new folder of the shared one; without `ranges` (start_date,
+    end_date) the last 7, 30, 90 and 365 days are summarized.
+    """
+    table = table or f"{shared_folder(spark)}/day-summaries/{uuid.uuid4().hex}"
+    day_summaries.store_day_summaries(_days(spark, folder), table)
+    stored = day_summaries.read_day_summaries(spark, table)
+    return day_summaries.summarize_ranges(stored, day_summaries.latest_ranges(stored) if ranges is None else ranges)
+
+
 # -- day series ----------------------------------------------------------------------
 
 
@@ -269,9 +316,6 @@ def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def save_report(spark: SparkSession, folder: str, target: str | None = None, written_at=None) -> DataFrame:
     """Save the insights report as one JSON record (below the shared folder unless
     a target is given) and return the record read back."""
-    import uuid
-
-    from ledgerline.session import shared_folder
     from ledgerline.sources.sinks import save_report as write_report
 
     target = target or f"{shared_folder(spark)}/reports/{uuid.uuid4().hex}/analysis_results"

@@ -48,15 +48,16 @@ def _typed_fields(tokens: Column) -> list[Column]:
     ]
 
 
-def scan_feed(feed_lines: DataFrame, keep_lines: bool = True) -> DataFrame:
+def scan_feed(feed_lines: DataFrame, keep_lines: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the dropped files in the fixed schema, with the raw date text.
 
     Fields bind by position; missing fields are null and fields after the fifth
     are dropped; a field that does not parse becomes null and the row stays.
+    `also` names further columns of the lines to keep.
     """
     lines = data_lines(feed_lines)
     keys = [F.col("file_name"), F.col("line_no")] if keep_lines else []
-    return lines.select(*keys, *_typed_fields(F.col(_TOKENS)))
+    return lines.select(*keys, *also, *_typed_fields(F.col(_TOKENS)))
 
 
 def with_normalized_days(df: DataFrame, strict: bool = False) -> DataFrame:
@@ -81,18 +82,19 @@ def skipped_first_lines(feed_lines: DataFrame) -> DataFrame:
     return with_normalized_day(rows, "_day").where(readable).drop("_day")
 
 
-def checked_lines(feed_lines: DataFrame) -> DataFrame:
+def checked_lines(feed_lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Each data line with its loaded values (the day normalized) and the problems found while loading it.
 
     field_count: not exactly five fields; missing: one of the five absent or
     empty; amount / quantity: present and non-empty but unreadable; date:
-    present and non-empty but its normalized day is null.
+    present and non-empty but its normalized day is null. `also` names further
+    columns of the lines to keep.
     """
     lines = data_lines(feed_lines)
     tokens = F.col(_TOKENS)
     # Field texts first, as columns, so each is extracted once per line.
     fields = lines.select(
-        "file_name", "line_no", "line", F.size(tokens).alias("_nf"),
+        "file_name", "line_no", "line", *also, F.size(tokens).alias("_nf"),
         *[field(tokens, i).alias(f"_f{i}") for i in range(1, 6)],
     )
     fields = with_normalized_day(fields.withColumn("_day", F.col("_f5")), "_day")
@@ -116,6 +118,7 @@ def checked_lines(feed_lines: DataFrame) -> DataFrame:
         read_amount(amount_text).alias("sales_amount"),
         read_quantity(quantity_text).alias("quantity"),
         F.col("_day").alias("date"),
+        *also,
     )
 
 

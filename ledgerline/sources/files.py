@@ -41,14 +41,23 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     line feed does not make an extra empty line; a carriage return before a line
     feed stays on its line, as in the stored lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    return numbered_lines(files)
+
+
+def text_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The same for text files as they are dropped in a folder, with the time each was written as arrived_at."""
+    files = spark.readStream.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value")
     )
+    return numbered_lines(files)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The lines of whole files' texts in the column `value`; other columns stay. An empty file has none."""
+    kept = [c for c in files.columns if c != "value"]
     body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.select(
-        "file_name",
-        F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n", -1)).alias("_lines"),
-    )
-    return lines.select("file_name", F.posexplode("_lines").alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
+    lines = files.select(*kept, F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n", -1)).alias("_lines"))
+    return lines.select(*kept, F.posexplode("_lines").alias("_pos", "line")).select(
+        *kept, (F.col("_pos") + 1).cast("long").alias("line_no"), "line"
     )

@@ -1,14 +1,12 @@
 """Structured Streaming over the landing folder.
 
-The landing system appends one record per dropped file (file_name, arrived_at,
-source) to an arrivals folder as Parquet files; their text lines are in the
-feed_lines table. Each job reads the arrivals folder as a file stream (oldest
-files first), finds each micro-batch's lines, parses them as the batch loader
-does and updates its output. A micro-batch takes all files that wait unless it is
-given a limit, so the stored lines are read once per trigger; lines of files that are
-not in the batch are dropped by an equi-join before they are parsed. Progress lives in
-a checkpoint folder on shared storage, so a job stopped at any moment resumes where it
-stopped: a file's lines are never missed and never counted twice.
+The stream is the dropped files' text lines, each with the name and arrival time of its file,
+so a micro-batch reads the files that landed since the last one and nothing else. It comes
+from a folder to which lines are appended as Parquet (landed_lines) or from the dropped text
+files themselves (sources.files.text_file_stream). Each job parses its lines as the batch
+loader does and updates its output. Progress lives in a checkpoint folder on shared storage,
+so a job stopped at any moment resumes where it stopped: a file's lines are never missed and
+never counted twice.
 
 Sinks are exactly-once: Spark's Parquet file sink (committed files are listed
 in its own log, so readers never see a half-written batch), or foreachBatch
@@ -25,30 +23,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.dates import utc_day, with_normalized_day
 from ledgerline.functions.money import finite, money_parts, money_sum, money_value
 from ledgerline.operators import reports
-from ledgerline.sources.feed import scan_feed
+from ledgerline.sources.feed import checked_lines, scan_feed
 
-ARRIVALS_DDL = "file_name STRING, arrived_at TIMESTAMP, source STRING"
+LANDED = "file_name STRING, arrived_at TIMESTAMP, line_no LONG, line STRING"
 
 
-def arrivals_stream(spark: SparkSession, arrivals: str, files_per_batch: int | None = None) -> DataFrame:
-    """The arrivals folder as a stream of file records, oldest files first."""
-    reader = spark.readStream.schema(ARRIVALS_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(arrivals)
+def landed_lines(spark: SparkSession, landing: str, parts_per_batch: int | None = None) -> DataFrame:
+    """Lines appended to a Parquet folder as a stream, oldest parts first.
 
+    A dropped file's lines lie in one part; a file without lines has a row without line_no.
+    A micro-batch takes all parts that wait unless it is given a limit.
+    """
+    reader = spark.readStream.schema(LANDED)
+    if parts_per_batch:
+        reader = reader.option("maxFilesPerTrigger", parts_per_batch)
+    return reader.parquet(landing)
 
-def arriving_rows(files: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Parsed rows of each arriving file, day normalized, with its arrival time.
 
-    For a micro-batch, lines of other files are dropped before any is parsed. Both joins
-    are on file_name, so where the lines are shuffled at all, they are shuffled once. A
-    stream can't be joined to its own rows again; its lines are parsed first.
-    """
-    files = files.select("file_name", "arrived_at")
-    if not files.isStreaming:
-        feed_lines = feed_lines.join(files.select("file_name"), "file_name", "left_semi")
-    return files.join(with_normalized_day(scan_feed(feed_lines)), "file_name")
+def arriving_rows(lines: DataFrame) -> DataFrame:
+    """Parsed rows of landed lines, day normalized, with their file's arrival time."""
+    return with_normalized_day(scan_feed(lines, also=("arrived_at",)))
 
 
 INGEST_COLUMNS = ["file_name", "line_no", "product_id", "category", "sales_amount", "quantity", "date", "arrived_at"]
@@ -61,25 +55,14 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _append_batches(
-    spark: SparkSession, arrivals: str, checkpoint: str, files_per_batch: int | None, until_caught_up: bool, handle
-) -> StreamingQuery:
-    stream = arrivals_stream(spark, arrivals, files_per_batch)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+def _append_batches(lines: DataFrame, checkpoint: str, until_caught_up: bool, handle) -> StreamingQuery:
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if until_caught_up:
         return _run(writer.trigger(availableNow=True).start())
     return writer.start()
 
 
-def ingest(
-    spark: SparkSession,
-    arrivals: str,
-    feed_lines: DataFrame,
-    table: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    until_caught_up: bool = True,
-) -> StreamingQuery:
+def ingest(lines: DataFrame, table: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Append every arriving file's parsed rows to a Parquet sales table, exactly once.
 
     Micro-batch <id> writes table/batch=<id>, replacing it if the batch is run
@@ -89,29 +72,59 @@ def ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = arriving_rows(batch, feed_lines).select(*INGEST_COLUMNS)
+        rows = arriving_rows(batch).select(*INGEST_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
+    return _append_batches(lines, checkpoint, until_caught_up, handle)
 
 
 def high_value_alerts(
-    spark: SparkSession,
-    arrivals: str,
-    feed_lines: DataFrame,
-    table: str,
-    checkpoint: str,
-    threshold: float = 1000.0,
-    files_per_batch: int | None = None,
-    until_caught_up: bool = True,
+    lines: DataFrame, table: str, checkpoint: str, threshold: float = 1000.0, until_caught_up: bool = True
 ) -> StreamingQuery:
     """Emit each arriving row with sales_amount >= threshold once, as its file lands."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = arriving_rows(batch, feed_lines).where(F.col("sales_amount") >= F.lit(threshold))
+        rows = arriving_rows(batch).where(F.col("sales_amount") >= F.lit(threshold))
         rows.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
+    return _append_batches(lines, checkpoint, until_caught_up, handle)
+
+
+def clean_sales(lines: DataFrame, out: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
+    """Keep the trusted sales table current: no repeated deliveries, no faulty lines.
+
+    A file whose lines all equal those of a file that arrived strictly earlier is skipped,
+    however long ago that was. All files seen are kept in out/files with their number of lines
+    and 128 bits of hashes of them, a few bytes for each. The other files' lines are appended
+    to out/sales, or to out/quarantine with their problems; out/skipped_files lists the skipped
+    files with their originals. Files have to land in the order of their arrival times.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def write(rows: DataFrame, table: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
+            return batch.sparkSession.read.schema(rows.schema).parquet(f"{out}/{table}/batch={batch_id}")
+
+        content = ["lines", "content", "second_content"]
+        files = batch.groupBy("file_name").agg(
+            F.min("arrived_at").alias("arrived_at"),
+            F.count("line_no").alias("lines"),
+            F.bit_xor(F.xxhash64("line_no", "line")).alias("content"),
+            F.bit_xor(F.xxhash64(F.lit("second"), "line", "line_no")).alias("second_content"),
+        )
+        files = write(files, "files")
+        seen = batch.sparkSession.read.parquet(f"{out}/files").where(F.col("batch") <= batch_id)
+        first = seen.join(files.select(content).distinct(), content, "left_semi").groupBy(content)
+        first = first.agg(F.min(F.struct("arrived_at", "file_name")).alias("first"))
+        repeated = files.join(first, content).where(F.col("first.arrived_at") < F.col("arrived_at"))
+        skipped = write(repeated.select("file_name", "arrived_at", F.col("first.file_name").alias("original_file")), "skipped_files")
+        kept = batch.join(skipped.select("file_name"), "file_name", "left_anti")
+        checked = checked_lines(kept, also=("arrived_at",)).persist()
+        write(checked.where("problems = ''").select(*INGEST_COLUMNS), "sales")
+        write(checked.where("problems != ''").select("file_name", "line_no", "line", "problems"), "quarantine")
+        checked.unpersist()
+
+    return _append_batches(lines, checkpoint, until_caught_up, handle)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
@@ -140,20 +153,11 @@ def _totals_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 
 
 def _keep_current(
-    spark: SparkSession,
-    arrivals: str,
-    feed_lines: DataFrame,
-    result: str,
-    checkpoint: str,
-    keys: list[str],
-    partial,
-    finish,
-    files_per_batch: int | None,
-    until_caught_up: bool,
+    lines: DataFrame, result: str, checkpoint: str, keys: list[str], partial, finish, until_caught_up: bool
 ) -> StreamingQuery:
     """Keep a grouped result current as files arrive.
 
-    Each micro-batch reads only its own files' lines (arriving_rows), reduces them
+    Each micro-batch reduces its own files' rows
     to additive totals per key (partial), adds the totals of the previous batch
     (read back from Parquet, so lineage never grows) and writes the new totals
     to result/_totals/batch=<id> and finish(totals) to result/batch=<id>. A
@@ -163,16 +167,16 @@ def _keep_current(
     totals_folder = f"{result}/_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = partial(arriving_rows(batch, feed_lines))
-        before = _totals_before(spark, totals_folder, batch_id)
+        fresh = partial(arriving_rows(batch))
+        before = _totals_before(batch.sparkSession, totals_folder, batch_id)
         if before is not None:
             sums = [F.sum(c).alias(c) for c in fresh.columns if c not in keys]
             fresh = before.unionByName(fresh).groupBy(*keys).agg(*sums)
         fresh.write.mode("overwrite").parquet(f"{totals_folder}/batch={batch_id}")
-        totals = spark.read.parquet(f"{totals_folder}/batch={batch_id}")
+        totals = batch.sparkSession.read.parquet(f"{totals_folder}/batch={batch_id}")
         finish(totals).write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
 
-    return _append_batches(spark, arrivals, checkpoint, files_per_batch, until_caught_up, handle)
+    return _append_batches(lines, checkpoint, until_caught_up, handle)
 
 
 def _money_parts(amount) -> list:
@@ -183,10 +187,7 @@ def _total() -> Column:
     return F.struct(*[F.col(f"_{name}").alias(name) for name in ("whole", "micros", "huge")])
 
 
-def live_daily_trends(
-    spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
-) -> StreamingQuery:
+def live_daily_trends(lines: DataFrame, result: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Keep the daily trend table current (totals per day)."""
 
     def partial(rows: DataFrame) -> DataFrame:
@@ -201,14 +202,10 @@ def live_daily_trends(
             money_value(_total()).alias("daily_sales"),
         )
 
-    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, ["date"], partial, finish,
-                         files_per_batch, until_caught_up)
+    return _keep_current(lines, result, checkpoint, ["date"], partial, finish, until_caught_up)
 
 
-def live_category_performance(
-    spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
-) -> StreamingQuery:
+def live_category_performance(lines: DataFrame, result: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Keep the category performance table current (sums and counts per category;
     means derived from them when the table is published)."""
 
@@ -230,14 +227,10 @@ def live_category_performance(
             F.try_divide(F.col("_q").cast("double"), F.col("_nq")).alias("avg_quantity_per_transaction"),
         )
 
-    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, ["category"], partial, finish,
-                         files_per_batch, until_caught_up)
+    return _keep_current(lines, result, checkpoint, ["category"], partial, finish, until_caught_up)
 
 
-def live_insights_report(
-    spark: SparkSession, arrivals: str, feed_lines: DataFrame, result: str, checkpoint: str,
-    files_per_batch: int | None = None, until_caught_up: bool = True,
-) -> StreamingQuery:
+def live_insights_report(lines: DataFrame, result: str, checkpoint: str, until_caught_up: bool = True) -> StreamingQuery:
     """Keep the one-row insights report current.
 
     The kept totals are those the report is built from: per category, per
@@ -257,13 +250,11 @@ def live_insights_report(
     def finish(t: DataFrame) -> DataFrame:
         return reports.report_from_totals(t.withColumn("total", _total()))
 
-    return _keep_current(spark, arrivals, feed_lines, result, checkpoint, keys, partial, finish,
-                         files_per_batch, until_caught_up)
+    return _keep_current(lines, result, checkpoint, keys, partial, finish, until_caught_up)
 
 
 def watermarked_daily_sales(
-    spark: SparkSession, arrivals: str, feed_lines: DataFrame, table: str, checkpoint: str,
-    lateness: str = "3 days", files_per_batch: int | None = None, until_caught_up: bool = True,
+    lines: DataFrame, table: str, checkpoint: str, lateness: str = "3 days", until_caught_up: bool = True
 ) -> StreamingQuery:
     """Daily revenue, each day closed once the watermark reaches it; rows for a closed day are dropped.
 
@@ -272,7 +263,7 @@ def watermarked_daily_sales(
     doesn't close the days before it. Closed days are appended to a Parquet table exactly
     once; state holds only open days.
     """
-    rows = arriving_rows(arrivals_stream(spark, arrivals, files_per_batch), feed_lines).where(F.col("date").isNotNull())
+    rows = arriving_rows(lines).where(F.col("date").isNotNull())
     day = F.least(F.to_date("date", "yyyy-MM-dd"), utc_day(F.col("arrived_at")))
     timed = rows.withColumn("day_start", day.cast("timestamp"))
     agg = (
