@@ -154,17 +154,19 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of docs, all columns unchanged, that stay when equal texts are reduced to one."""
     found = saved(exact_duplicates(docs), "duplicate-decisions")
     # where a doc_id stands for several rows, the text tells which of them stay
-    several = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    gone = found.where("not kept").select("doc_id").distinct()
-    single = docs.join(several, docs["doc_id"].eqNullSafe(several["doc_id"]), "left_anti").join(gone, "doc_id", "left_anti")
-    stay = found.where("kept").join(several, found["doc_id"].eqNullSafe(several["doc_id"]), "left_semi")
-    stay = stay.select(F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_sha256"))
+    several = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    gone = saved(found.where("not kept").select("doc_id").distinct(), "dropped-ids")
+
+    def having(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    single = having(having(docs, several, "left_anti"), gone, "left_anti")
+    stay = having(found.where("kept"), several, "left_semi").select(F.col("doc_id").alias("stay_id"), F.col("text_sha256").alias("stay_sha256"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     sha256 = F.sha2(F.translate(F.coalesce("text", F.lit("")), upper, lower).cast("binary"), 256)
-    repeated = docs.join(several, docs["doc_id"].eqNullSafe(several["doc_id"]), "left_semi")
-    same = repeated["doc_id"].eqNullSafe(stay["stay_id"]) & (sha256 == stay["stay_sha256"])
-    distinct = repeated.join(stay, same, "left_semi").withColumn("_sha256", sha256).dropDuplicates(["doc_id", "_sha256"])
-    return single.unionByName(distinct.drop("_sha256"))
+    repeated = having(docs, several, "left_semi").select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), sha256.alias("sha256"))
+    same = repeated["id"].eqNullSafe(stay["stay_id"]) & (repeated["sha256"] == stay["stay_sha256"])
+    return single.unionByName(repeated.join(stay, same, "left_semi").dropDuplicates(["id", "sha256"]).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,16 +51,22 @@ _ANSWER = "chunk long, level int, part int, tuning boolean, totals binary, other
 SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def narrow(totals: np.ndarray) -> np.ndarray:
+    """Whole numbers in 32 bits each, or in 64 if one needs more."""
+    return totals.astype("<u4" if not len(totals) or totals.max() < 2**32 else "<u8")
+
+
 def packed(values: np.ndarray) -> bytes:
     """The values compressed, bytes of equal significance together: the upper ones are mostly alike."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return values.itemsize.to_bytes(1) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, kind: str) -> np.ndarray:
-    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(planes, np.uint8).reshape(size, len(planes) // size).T.copy().view(kind).ravel()
+def unpacked(data: bytes) -> np.ndarray:
+    """The values as unsigned numbers of the size they were packed in."""
+    planes = pa.decompress(memoryview(data)[9:], int.from_bytes(data[1:9], "little"), "zstd", asbytes=True)
+    size = data[0]
+    return np.frombuffer(planes, np.uint8).reshape(size, len(planes) // size).T.copy().view(f"<u{size}").ravel()
 
 
 class ChunkWriter:
@@ -126,7 +132,7 @@ class Chunk:
 
     @classmethod
     def read(cls, row: dict) -> Chunk:
-        codes, words = unpacked(row["codes"], "<i4"), np.frombuffer(row["words"], np.uint64)
+        codes, words = unpacked(row["codes"]), np.frombuffer(row["words"], np.uint64)
         return cls(row["doc_ids"], np.array(row["learn"], bool), np.array(row["bounds"], np.int64), codes, words)
 
     def before(self, values: np.ndarray, first) -> np.ndarray:
@@ -186,12 +192,12 @@ def _answer(blocks: pa.Table) -> pa.Table:
     Tuning chunks also get the totals without tuning documents.
     """
     rows = blocks.to_pylist()
-    keys = [np.cumsum(unpacked(r["keys"], "<u8"), dtype=np.uint64) for r in rows]
-    counts = np.concatenate([unpacked(r["counts"], "<u4") for r in rows]).astype(np.float64)
+    keys = [np.cumsum(unpacked(r["keys"]), dtype=np.uint64) for r in rows]
+    counts = np.concatenate([unpacked(r["counts"]) for r in rows]).astype(np.float64)
     tuning = np.repeat([r["tuning"] for r in rows], [len(k) for k in keys])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype("<u4")
-    others = np.bincount(place, counts * ~tuning, len(distinct)).astype("<u4")
+    totals = narrow(np.bincount(place, counts, len(distinct)))
+    others = narrow(np.bincount(place, counts * ~tuning, len(distinct)))
     part, level, at, answers = rows[0]["part"], rows[0]["level"], 0, []
     for row, own in zip(rows, keys):
         here = place[at : at + len(own)]
@@ -239,7 +245,7 @@ def _counts(chunk: Chunk, answers: pa.Table, order: int, column: str) -> list[np
     found = []
     for level in range(1, order + 1):
         rows = sorted((r["part"], r[column]) for r in answers.to_pylist() if r["level"] == level)
-        found.append(np.concatenate([unpacked(r[1], "<u4") for r in rows])[chunk.ngrams(level)[1]])
+        found.append(np.concatenate([unpacked(r[1]) for r in rows])[chunk.ngrams(level)[1]])
     return found
 
 

@@ -54,6 +54,14 @@ def test_one_row_of_each_text_stays(odd):
     assert sorted(texts) == sorted({lower(r[1]) for r in ODD})
 
 
+def test_a_row_without_id_goes_and_clashing_columns_stay(spark):
+    rows = [(1, "A b", "x", "y"), (None, "a b", "x", "y"), (2, "c", "x", "y"), (2, "C", "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _sha256 string, row string")
+    stay = exact_dedup.without_duplicates(docs)
+    assert stay.columns == docs.columns
+    assert sorted((r.doc_id, r.text.lower(), r._sha256) for r in stay.collect()) == [(1, "a b", "x"), (2, "c", "x")]
+
+
 def test_counting_filters_merge_without_loss():
     rng = np.random.default_rng(5)
     prints = rng.choice(rng.integers(0, 2**64, 300, np.uint64), 2000)

@@ -193,6 +193,15 @@ def test_escaped_controls_are_restored(spark):
         assert not re.search(r"<\|im_(start|end)\|>|</?s>|\[/?INST\]|<</?SYS>>", row.e)
 
 
+def test_counts_beyond_32_bits():
+    counts = np.array([3_000_000_000, 1], "<u4")
+    block = {"part": 0, "level": 1, "tuning": False, "keys": language_model.packed(np.array([5, 2], "<u8")), "counts": language_model.packed(counts)}
+    answers = language_model._answer(pa.Table.from_pylist([block | {"chunk": 1}, block | {"chunk": 2}])).to_pylist()
+    for row in answers[:2]:
+        assert language_model.unpacked(row["totals"]).tolist() == [6_000_000_000, 2]
+    assert answers[2]["tokens"] == 6_000_000_002
+
+
 def test_licences(spark):
     # a made-up source tree
     files = [
