@@ -126,12 +126,8 @@ def histogram(values: DataFrame, col: str, bins: int = BINS) -> DataFrame:
     counts = values.groupBy(_bin(F.col(col).cast("double"), lo, hi, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("transactions")
     )
-    # The bin axis is 1..bins, present only when there is at least one value.
-    axis = (
-        values.agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(bins).cast("long"))).alias("bin"))
-    )
+    # The bin axis is 1..bins, present only when there is at least one value, and so bounds.
+    axis = values.sparkSession.range(1, bins + 1).select(F.col("id").alias("bin")).where(lo.isNotNull())
     width = (hi - lo) / F.lit(bins)
     return (
         axis.join(counts, "bin", "left")
