@@ -1,14 +1,17 @@
 """Removing benchmark texts from training documents with a suffix automaton.
 
-All test items form one automaton over their words. Reading a document word by word, it
-keeps the longest run of words up to here that occurs in any item. Wherever that run covers
-a window (13 consecutive words of an item, or all of a shorter one), the window's words are
-hit. Words that no item has reset the automaton, so only runs of known words that could hold
-a window are read at all.
+Test items form an automaton over their words. Reading a document word by word, it keeps the
+longest run of words up to here that occurs in any item. Wherever that run covers a window (13
+consecutive words of an item, or all of a shorter one), the window's words are hit. Words that
+no item has reset the automaton, so only runs of known words that could hold a window are read
+at all. The workers hold automata as flat sorted arrays; the documents are read once, however
+large the benchmark is.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,85 +21,92 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import slices
 from ledgerline.llm.words import LETTERS_AND_DIGITS, Words, split_words, text_bytes
-from ledgerline.saved import saved
 from ledgerline.sources.tables import read_table
 
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words is hit.
 COVERAGE = 20
-#: Test items whose texts take more bytes than this are matched in several passes, each with its own automaton.
-#: An automaton takes about a hundred times the bytes of its texts in every Python worker. The documents are
-#: stored between passes, as the workers of passes in one job would hold all automatons at once.
+#: Bytes of item text that one automaton is built of. While it is built it takes about a hundred times as much
+#: memory, and a tenth of that afterwards, so a large benchmark is divided among several.
 AUTOMATON_BYTES = 2_000_000
 
 SCAN = "n_words long, n_hit long, item_ids array<long>, contaminated boolean, clean_text string"
 
 
 class ItemAutomaton:
-    """A generalised suffix automaton of test items; each state stands for runs of words with the same endings."""
+    """A generalised suffix automaton of numbered words; each state stands for runs of words with the same endings.
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW):
-        self.numbers: dict[bytes, int] = {}  # of the items' words
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        self.windows: dict[int, dict[int, set]] = {}  # state -> length of a window that ends there -> items
-        self.shortest = window
-        words = split_words(pa.array([text for _, text in items], pa.string()), LETTERS_AND_DIGITS)
-        codes, distinct = words.encoded()
-        self.numbers = {word: i for i, word in enumerate(distinct)}
-        texts = [codes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
-        for text in texts:
+    State i has the transitions first[i] to first[i + 1], sorted by word, and the windows that
+    end with its runs at window_first[i] to window_first[i + 1].
+    """
+
+    def __init__(self, items: list[tuple[int, list[int]]], window: int = WINDOW):
+        next_states: list[dict[int, int]] = [{}]
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        for _, text in items:
             last = 0
             for word in text:
-                last = self._extend(last, word)
-        for (item, _), text in zip(items, texts):
+                last = self._extend(next_states, last, word)
+        self.first, self.words, self.targets = array("i", [0]), array("i"), array("i")
+        for following in next_states:
+            for word in sorted(following):
+                self.words.append(word)
+                self.targets.append(following[word])
+            self.first.append(len(self.words))
+        del next_states
+        windows = set()
+        for item, text in items:
             size = min(window, len(text))
-            if size:
-                self.shortest = min(self.shortest, size)
-                for state, length, _ in self._walk(text):
-                    if length >= size:
-                        self.windows.setdefault(self._ending(state, size), {}).setdefault(size, set()).add(item)
-        self.endings: dict[int, list[tuple[int, set]]] = {}
-
-    def _state(self, length: int, following: dict[int, int], link: int) -> int:
+            windows.update((self._ending(state, size), size, item) for state, length, _ in self.walk(text) if length >= size > 0)
+        states, sizes, numbers = np.array(sorted(windows), np.int64).reshape(-1, 3).T
+        self.window_first = array("i", np.searchsorted(states, np.arange(len(self.link) + 1)).astype(np.int32).tobytes())
+        self.window_sizes, self.window_items = array("i", sizes.astype(np.int32).tobytes()), array("q", numbers.tobytes())
+
+    def _state(self, next_states: list, length: int, following: dict[int, int], link: int) -> int:
         self.length.append(length)
-        self.next.append(following)
         self.link.append(link)
+        next_states.append(following)
         return len(self.length) - 1
 
-    def _split(self, state: int, word: int) -> int:
+    def _split(self, next_states: list, state: int, word: int) -> int:
         """The state after `word` for the longest run of `state` alone, parted from longer runs if need be."""
-        target = self.next[state][word]
+        target = next_states[state][word]
         if self.length[target] == self.length[state] + 1:
             return target
-        part = self._state(self.length[state] + 1, dict(self.next[target]), self.link[target])
+        part = self._state(next_states, self.length[state] + 1, dict(next_states[target]), self.link[target])
         self.link[target] = part
-        while state >= 0 and self.next[state].get(word) == target:
-            self.next[state][word] = part
+        while state >= 0 and next_states[state].get(word) == target:
+            next_states[state][word] = part
             state = self.link[state]
         return part
 
-    def _extend(self, last: int, word: int) -> int:
+    def _extend(self, next_states: list, last: int, word: int) -> int:
         """Add a word behind the run that ends at state `last`."""
-        if word in self.next[last]:
-            return self._split(last, word)
-        new, state = self._state(self.length[last] + 1, {}, 0), last
-        while state >= 0 and word not in self.next[state]:
-            self.next[state][word] = new
+        if word in next_states[last]:
+            return self._split(next_states, last, word)
+        new, state = self._state(next_states, self.length[last] + 1, {}, 0), last
+        while state >= 0 and word not in next_states[state]:
+            next_states[state][word] = new
             state = self.link[state]
         if state >= 0:
-            self.link[new] = self._split(state, word)
+            self.link[new] = self._split(next_states, state, word)
         return new
 
-    def _walk(self, text: list[int]) -> Iterator[tuple[int, int, int]]:
+    def walk(self, text: list[int]) -> Iterator[tuple[int, int, int]]:
         """For each word, the state and the length of the longest run up to it that occurs in an item."""
+        first, words, targets, link = self.first, self.words, self.targets, self.link
         state = length = 0
         for at, word in enumerate(text):
-            while state and word not in self.next[state]:
-                state = self.link[state]
+            while True:
+                end = first[state + 1]
+                place = bisect_left(words, word, first[state], end)
+                if place < end and words[place] == word:
+                    state, length = targets[place], length + 1
+                    break
+                if not state:
+                    break
+                state = link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
             yield state, length, at
 
     def _ending(self, state: int, size: int) -> int:
@@ -105,28 +115,42 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def _windows_at(self, state: int) -> list[tuple[int, set]]:
-        """Lengths and items of all windows that runs ending at `state` can end with, shortest first."""
-        if state not in self.endings:
-            path, found = state, []
-            while path > 0:
-                found += self.windows.get(path, {}).items()
-                path = self.link[path]
-            self.endings[state] = sorted(found, key=lambda w: w[0])
-        return self.endings[state]
-
-    def hits(self, text: list[int]) -> tuple[list[tuple[int, int]], set]:
-        """Spans of the words covered by windows, and the items whose windows occur."""
-        spans, items = [], set()
-        for state, length, at in self._walk(text):
-            if length >= self.shortest:
-                for size, found in self._windows_at(state):
-                    if size > length:
-                        break
-                    spans.append((at - size + 1, at + 1))
-                    items |= found
+    def hits(self, text: list[int], shortest: int) -> tuple[list[tuple[int, int]], set]:
+        """Spans of the words covered by windows, of `shortest` words at least, and the items whose windows occur."""
+        spans, items, first = [], set(), self.window_first
+        for state, length, at in self.walk(text):
+            if length < shortest:
+                continue
+            while state > 0:  # all that the longest run can end with
+                for number in range(first[state], first[state + 1]):
+                    size = self.window_sizes[number]
+                    if size <= length:
+                        spans.append((at - size + 1, at + 1))
+                        items.add(self.window_items[number])
+                state = self.link[state]
+                if self.length[state] < shortest:
+                    break
         return spans, items
 
+
+class Benchmark:
+    """Test items, given by number and text, ready to be looked for."""
+
+    def __init__(self, items: list[tuple[int, str | None]], window: int = WINDOW):
+        words = split_words(pa.array([text for _, text in items], pa.string()), LETTERS_AND_DIGITS)
+        codes, distinct = words.encoded()
+        self.numbers = {word: i for i, word in enumerate(distinct)}
+        self.shortest = min([window, *(int(n) for n in np.diff(words.bounds) if n)])
+        self.automata, part, size = [], [], 0
+        for (item, text), a, b in zip(items, words.bounds, words.bounds[1:]):
+            part.append((item, codes[a:b].tolist()))
+            size += len(text or "")
+            if size >= AUTOMATON_BYTES:
+                self.automata.append(ItemAutomaton(part, window))
+                part, size = [], 0
+        if part:
+            self.automata.append(ItemAutomaton(part, window))
+
     def scan(self, texts: pa.Array) -> tuple[Words, np.ndarray, dict[int, set]]:
         """The batch's words, which of them are hit, and the items found, by text."""
         words = split_words(texts, LETTERS_AND_DIGITS)
@@ -139,11 +163,13 @@ class ItemAutomaton:
         breaks = np.unique(np.concatenate([words.bounds, np.flatnonzero(own < 0), np.flatnonzero(own < 0) + 1]))
         long = np.flatnonzero((np.diff(breaks) >= self.shortest) & (own[breaks[:-1]] >= 0))
         for a, b in zip(breaks[long].tolist(), breaks[long + 1].tolist()):
-            spans, items = self.hits(own[a:b].tolist())
-            if spans:
-                for start, end in spans:
-                    hit[a + start : a + end] = True
-                found.setdefault(int(np.searchsorted(words.bounds, a, "right")) - 1, set()).update(items)
+            run = own[a:b].tolist()
+            for automaton in self.automata:
+                spans, items = automaton.hits(run, self.shortest)
+                if spans:
+                    for start, end in spans:
+                        hit[a + start : a + end] = True
+                    found.setdefault(int(np.searchsorted(words.bounds, a, "right")) - 1, set()).update(items)
         return words, hit, found
 
 
@@ -168,55 +194,28 @@ def scan_for_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     are hit. clean_text is the text without hit spans, and null if there are none. Null texts have
     no words, in items too; items with equal ids count as one item, those without an id as -1.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = size // AUTOMATON_BYTES + 1
-    keyed = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("item_id"), F.col("text").cast("string"))
-    # a window never spans two items, so any division of the items finds the same hits
-    scanned = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("text").cast("string"))
-    row_type = scanned.schema["row"].dataType.simpleString()
-    for number in range(passes):
-        part = keyed.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([tuple(r) for r in part.collect()], window))
-        scanned = scanned.mapInArrow(_scan(automaton, number == passes - 1), f"row {row_type}, text string, hits array<int>, {SCAN}")
-        if number < passes - 1:
-            scanned = saved(scanned, "benchmark-pass")
-    return scanned.drop("text", "hits")
-
-
-def _scan(automaton, last: bool):
-    """A pass over the documents; hits and items of earlier passes are kept, and the last one sums up."""
+    keyed = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)), F.col("text").cast("string"))
+    items = docs.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in keyed.collect()], window))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, hit, found = automaton.value.scan(batch["text"])
-            if "hits" in batch.schema.names:
-                for text, (old, items) in enumerate(zip(batch["hits"].to_pylist(), batch["item_ids"].to_pylist())):
-                    hit[np.array(old, np.int64) + words.bounds[text]] = True
-                    if items:
-                        found.setdefault(text, set()).update(items)
-            at = np.flatnonzero(hit)
-            cuts = np.searchsorted(at, words.bounds)
+            words, hit, found = items.value.scan(batch["text"])
+            cuts = np.searchsorted(np.flatnonzero(hit), words.bounds)
             n_words, n_hit = np.diff(words.bounds), np.diff(cuts)
-            data, bounds = text_bytes(batch["text"]) if last else (None, None)
-            clean = [
-                _without_hits(data, words, hit, i, bounds[i], bounds[i + 1]) if last and n else None for i, n in enumerate(n_hit)
-            ]
-            within = at - np.repeat(words.bounds[:-1], n_hit)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["row"],
-                    pa.nulls(len(batch), pa.string()) if last else batch["text"],
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(within, pa.int32())),
-                    pa.array(n_words, pa.int64()),
-                    pa.array(n_hit, pa.int64()),
-                    pa.array([sorted(found.get(i, ()), key=str) for i in range(len(batch))], pa.list_(pa.int64())),
-                    pa.array((n_hit > 0) & (COVERAGE * n_hit >= n_words)),
-                    pa.array(clean, pa.string()),
-                ],
-                ["row", "text", "hits", "n_words", "n_hit", "item_ids", "contaminated", "clean_text"],
-            )
-
-    return scan
+            data, bounds = text_bytes(batch["text"])
+            clean = [_without_hits(data, words, hit, i, bounds[i], bounds[i + 1]) if n else None for i, n in enumerate(n_hit)]
+            columns = {
+                "row": batch["row"],
+                "n_words": pa.array(n_words, pa.int64()),
+                "n_hit": pa.array(n_hit, pa.int64()),
+                "item_ids": pa.array([sorted(found.get(i, ()), key=str) for i in range(len(batch))], pa.list_(pa.int64())),
+                "contaminated": pa.array((n_hit > 0) & (COVERAGE * n_hit >= n_words)),
+                "clean_text": pa.array(clean, pa.string()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("text").cast("string"))
+    return rows.mapInArrow(scan, f"row {rows.schema['row'].dataType.simpleString()}, {SCAN}")
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -236,3 +236,16 @@ def test_empty_tables(spark, odd):
     assert decontamination.decontaminated(none, bench).count() == 0
     assert decontamination.decontaminated(odd, bench).count() == len(ODD)
     assert toxicity.clean_documents(none, labels).count() == 0
+
+
+def test_a_large_benchmark_in_one_pass(monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 50_000)
+    rng = random.Random(9)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(40))) for i in range(1500)]
+    benchmark = decontamination.Benchmark(items)
+    assert len(benchmark.automata) > 3
+    texts = [f"{' '.join(rng.choices(text.split(), k=30))} {text} end" for _, text in items[::50]]
+    words, hit, found = benchmark.scan(pa.array(texts))
+    for i, text in enumerate(texts):
+        expected = slow_overlap(text, items[i * 50 : i * 50 + 1])
+        assert (int(hit[words.bounds[i] : words.bounds[i + 1]].sum()), sorted(found[i])) == expected[1:3]
