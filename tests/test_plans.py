@@ -62,15 +62,18 @@ def test_normalization_has_no_session_zone_dependence(spark, sf001):
     assert "from_utc_timestamp" not in p and "to_utc_timestamp" not in p
 
 
-def test_a_stream_batch_drops_lines_of_other_files_first(spark, sf001):
+def test_a_stream_batch_is_parsed_without_joins_or_shuffles(spark, sf001):
+    from pyspark.sql import functions as F
+
     from ledgerline.sources.tables import read_feed_files, read_feed_lines
     from ledgerline.streaming.feed_stream import arriving_rows
 
-    lines, batch = read_feed_lines(spark, sf001), read_feed_files(spark, sf001).limit(1)
-    rows = arriving_rows(batch, lines)
+    batch = read_feed_files(spark, sf001).limit(1).collect()[0]
+    lines = read_feed_lines(spark, sf001).where(F.col("file_name") == batch.file_name)
+    rows = arriving_rows(lines.withColumn("arrived_at", F.lit(batch.arrived_at)))
     text = plan(rows)
-    assert "LeftSemi" in text and text.index("Generate") < text.index("LeftSemi")  # the day's step stands above the join
-    assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {batch.first().file_name}
+    assert "Join" not in text and "Exchange" not in text and text.count("FileScan parquet") == 1
+    assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {batch.file_name}
 
 
 def test_amount_filter_runs_before_day_normalization(spark, sf001):

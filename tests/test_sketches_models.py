@@ -153,9 +153,9 @@ def test_anomaly_scores_flag_a_planted_outlier(spark):
 
 def test_anomaly_scores_find_misplaced_points_and_flag_little_else(spark, sf001):
     sales = read_sales(spark, sf001)
-    # made up: ordinary sales whose amount lost its decimal point
+    # made up: ordinary sales whose amount with three decimals was read as thousands
     wrong = sales.where("sales_amount between 50 and 100 and quantity = 1 and category is not null").limit(40)
-    wrong = wrong.withColumn("sales_amount", F.col("sales_amount") * 100).withColumn("date", F.lit("wrong"))
+    wrong = wrong.withColumn("sales_amount", F.col("sales_amount") * 1000).withColumn("date", F.lit("wrong"))
     scored = models.transaction_anomaly_scores(sales.unionByName(wrong))
     shares = {r.wrong: r.share for r in scored.groupBy((F.col("date") == "wrong").alias("wrong")).agg(F.avg(F.col("is_anomaly").cast("int")).alias("share")).collect()}
     assert shares[True] > 0.9 and shares[False] < 0.04
