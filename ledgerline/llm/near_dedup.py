@@ -1,15 +1,16 @@
 """Near duplicates by SimHash fingerprints, found through tables of distances to pivots.
 
 Two fingerprints that differ in at most k bits agree on all but k of any set of bit blocks,
-so the fingerprints that share the other blocks are gathered by an equal key. For each such
-group the distances to many fixed reference fingerprints are tabled. Distances to a common
-point differ by no more than the distance between two fingerprints, so a pair is discarded
-if any column of the table differs by more than k; the others are compared bit by bit.
-
-The work is on distinct fingerprints: copies never form pairs. A crowd, of more
-fingerprints than CROWD under one key, is not paired off either. Its members are linked
-through the values one bit away from each, which two fingerprints share exactly if they
-differ in two bits or fewer, and which no more than 65 can share.
+so the fingerprints that share the other blocks are gathered by an equal key. The blocks are
+so many that the bits left open bound every such group, however many documents there are:
+with two open blocks it has 16,384 fingerprints at most. For each group the distances to many
+fixed reference fingerprints are tabled. Distances to a common point differ by no more than
+the distance between two fingerprints, so only rows whose distances to the first pivot are
+that close meet, and a pair is discarded if any other column differs by more than k. The
+rest are compared bit by bit.
+
+The work is on distinct fingerprints: copies never form pairs. Of each group only the links
+to the first member of each of its components leave the task, not all pairs.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from ledgerline.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-BLOCKS = 5
-CROWD = 500
+#: Six or seven bits each.
+BLOCKS = 10
 #: Fixed reference fingerprints.
 PIVOTS = np.array([xxhash.xxh64_intdigest(f"pivot {i}") for i in range(32)], np.uint64)
 
@@ -45,87 +46,73 @@ def _block_masks(max_bits: int) -> list[int]:
 
 
 def near_pairs(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with the same key, keys being sorted, whose fingerprints differ in at most max_bits bits."""
+    """Pairs of rows with the same key whose fingerprints differ in at most max_bits bits."""
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
-    left, right = [], []
-    for step in range(1, len(keys)):
-        a = np.flatnonzero(keys[step:] == keys[:-step])
-        if not len(a):
-            break
-        a = a[np.abs(table[a] - table[a + step]).max(axis=1) <= max_bits]
+    order = np.lexsort((table[:, 0], keys))
+    keys, prints, table = keys[order], prints[order], np.ascontiguousarray(table[order].T)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    first, step = np.arange(len(keys)), 1
+    while len(first):
+        first = first[first + step < len(keys)]
+        # rows of a key ascend by their distance to the first pivot, so a row is done once that is too great
+        first = first[(keys[first] == keys[first + step]) & (table[0][first + step] - table[0][first] <= max_bits)]
+        a = first
+        for distances in table[1:]:
+            a = a[np.abs(distances[a] - distances[a + step]) <= max_bits]
         a = a[np.bitwise_count(prints[a] ^ prints[a + step]) <= max_bits]
-        left.append(a)
-        right.append(a + step)
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
-
-
-def _links(max_bits: int, most: int):
-    """Links between the rows of each key; of a crowd, its members without a partner."""
+        left.append(order[a])
+        right.append(order[a + step])
+        step += 1
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _first_members(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of `size` rows the first row that it is joined to by the pairs (a, b), directly or through others."""
+    first = np.arange(size)
+    while True:
+        before = first.copy()
+        low = np.minimum(first[a], first[b])
+        np.minimum.at(first, before[a], low)
+        np.minimum.at(first, before[b], low)
+        first = first[first]
+        if np.array_equal(first, before):
+            return first
+
+
+def _links(max_bits: int):
+    """Links between the near fingerprints of each key, the rows being sorted by key."""
+
+    def found(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        same = keys[1:] == keys[:-1]
+        shared = np.append(same, False) | np.append(False, same) if len(keys) else np.zeros(0, bool)
+        keys, prints = keys[shared], prints[shared]
+        first = _first_members(len(keys), *near_pairs(keys, prints, max_bits))
+        joined = first != np.arange(len(keys))
+        ends = prints[joined].view(np.int64), prints[first[joined]].view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(end) for end in ends], ["a", "b"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, prints, crowd = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
-
-        def rows(a: np.ndarray, b: np.ndarray | None = None) -> pa.RecordBatch:
-            partners = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b.view(np.int64))
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), partners], ["a", "b"])
-
-        def done(keys: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-            sizes = np.diff(np.append(first, len(keys)))
-            crowded = np.repeat((sizes > most) | (keys[first] == crowd), sizes)
-            if crowded.any():
-                yield rows(prints[crowded])
-            keys, prints = keys[~crowded], prints[~crowded]
-            a, b = near_pairs(keys, prints, max_bits)
-            if len(a):
-                yield rows(prints[a], prints[b])
-
+        keys, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for batch in batches:
             keys = np.concatenate([keys, batch["key"].to_numpy(zero_copy_only=False)])
             prints = np.concatenate([prints, batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)])
-            # the last key's rows may go on in the next batch, unless they are a crowd already
-            ready = np.searchsorted(keys == keys[-1], True) if len(keys) else 0
-            if len(keys) - ready > most or (len(keys) and keys[-1] == crowd):
-                last, ready = keys[-1], len(keys)
-                yield from done(keys, prints)
-                crowd = last
-            else:
-                yield from done(keys[:ready], prints[:ready])
+            # the last key's rows may go on in the next batch
+            ready = np.searchsorted(keys, keys[-1]) if len(keys) else 0
+            yield found(keys[:ready], prints[:ready])
             keys, prints = keys[ready:], prints[ready:]
-        yield from done(keys, prints)
+        yield found(keys, prints)
 
     return link
 
 
-def _crowd_links(members: DataFrame, max_bits: int) -> DataFrame:
-    """Links of fingerprints through the values that differ from them in one bit at most."""
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)])
-    near = (
-        members.select("a", F.explode(F.transform(flips, lambda bit: F.col("a").bitwiseXOR(bit))).alias("value"))
-        .groupBy("value")
-        .agg(F.collect_set("a").alias("near"))  # 65 at most
-        .where(F.size("near") > 1)
-    )
-    # sharing a value means two bits or fewer; for one bit, one of the two is that value
-    hub = F.array_min("near") if max_bits == 2 else F.col("value")
-    return near.where(F.array_contains("near", hub)).select(hub.alias("a"), F.explode("near").alias("b"))
-
-
-def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, most: int = CROWD) -> DataFrame:
-    """Links that join all distinct fingerprints within max_bits (0 to 2) of each other, directly or by others so near.
-
-    Keys with more fingerprints than `most` are crowds.
-    """
+def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links that join all distinct fingerprints within max_bits (0 to 2) of each other, directly or by others so near."""
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits is 0, 1 or 2")
     masks = [m - (1 << 64) if m >= 1 << 63 else m for m in _block_masks(max_bits)]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
     keyed = prints.select("fingerprint", F.explode(keys).alias("key"))
-    grouped = keyed.repartition("key").sortWithinPartitions("key")
-    found = saved(grouped.mapInArrow(_links(max_bits, most), "a long, b long"), "near-pairs")
-    crowds = found.where("b is null").select("a").distinct()
-    return found.where("b is not null").unionByName(_crowd_links(crowds, max_bits) if max_bits else crowds.selectExpr("a", "a as b"))
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(max_bits), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

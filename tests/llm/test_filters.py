@@ -101,13 +101,13 @@ def slow_groups(prints, max_bits):
     return {frozenset(int(prints[j]) for j in range(len(prints)) if find(j) == r) for r in {find(i) for i in range(len(prints))}}
 
 
-@pytest.mark.parametrize("max_bits,most", [(2, 500), (2, 10), (1, 10)])
-def test_links_join_all_near_fingerprints(spark, max_bits, most):
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
+def test_links_join_all_near_fingerprints(spark, max_bits):
     rng, centre = random.Random(4), 0xF123456789ABCDEF
     near = {centre ^ sum(1 << b for b in rng.sample(range(14), rng.randint(0, 5))) for _ in range(250)}
     prints = np.array(sorted(near | {rng.getrandbits(64) for _ in range(100)}), np.uint64)
     table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
-    roots = dict(map(tuple, components(near_dedup.fingerprint_links(table, max_bits, most)).collect()))
+    roots = dict(map(tuple, components(near_dedup.fingerprint_links(table, max_bits)).collect()))
     groups = {}
     for p in prints:
         signed = int(p.view(np.int64))
@@ -115,6 +115,15 @@ def test_links_join_all_near_fingerprints(spark, max_bits, most):
     assert {frozenset(g) for g in groups.values()} == slow_groups(prints, max_bits)
 
 
+def test_every_value_of_the_open_bits_in_one_group():
+    masks = near_dedup._block_masks(2)
+    assert max(64 - m.bit_count() for m in masks) == 14
+    rng = np.random.default_rng(1)
+    prints = np.uint64(0xABCDEF0123456789) ^ rng.permutation(1 << 11).astype(np.uint64)
+    a, b = near_dedup.near_pairs(np.zeros(len(prints), np.int64), prints, 2)
+    assert len({(min(p), max(p)) for p in zip(a.tolist(), b.tolist())}) == len(a) == 2**11 * (11 + 55) // 2
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = near_dedup.near_duplicates(odd).collect()
     assert len(found) == len(ODD)
