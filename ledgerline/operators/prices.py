@@ -1,6 +1,6 @@
-"""Unit prices over time: each sale beside the last earlier price, and what moved a month's revenue.
+"""Unit prices over time: each sale beside the last earlier price, unusual prices, and what moved a month's revenue.
 
-Both first add up each product's sales per day or month, so a product holding a tenth of
+All first add up each product's sales per day or month, so a product holding a tenth of
 all rows is a few hundred rows before anything is ordered or compared. A product is a
 (product_id, category) pair; null is a value of its own.
 """
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import finite, money_sum
 
 PRODUCT = ["product_id", "category"]
+#: Days with a sale on either side of a day that show its product's usual price, and the fewest that do.
+NEARBY_DAYS, FEWEST_DAYS = 7, 3
+
+
+def _priced(days: DataFrame) -> DataFrame:
+    """Rows with a day, a positive quantity and a positive, finite amount."""
+    return days.where(F.col("date").isNotNull() & (F.col("quantity") > 0) & (F.col("sales_amount") > 0) & finite(F.col("sales_amount")))
 
 
 def sale_price_changes(days: DataFrame) -> DataFrame:
@@ -22,7 +29,7 @@ def sale_price_changes(days: DataFrame) -> DataFrame:
     out. The earlier price is that day's revenue over its units. Sales are joined to it by
     product and day, which spreads a hot product over its days.
     """
-    sales = days.where(F.col("date").isNotNull() & (F.col("quantity") > 0) & (F.col("sales_amount") > 0) & finite(F.col("sales_amount")))
+    sales = _priced(days)
     daily = sales.groupBy(*PRODUCT, "date").agg((F.sum("sales_amount") / F.sum("quantity")).alias("price"))
     in_order = Window.partitionBy(*PRODUCT).orderBy("date")
     before = daily.select(
@@ -38,6 +45,41 @@ def sale_price_changes(days: DataFrame) -> DataFrame:
     )
 
 
+def price_outlier_days(days: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Days on which a product sold for `factor` times its usual price or more, or for that much less.
+
+    Sales are those of sale_price_changes that name a product; a day's price is its revenue
+    over its units. The usual price is the median over the last seven earlier days with a sale
+    or over the next seven later ones, whichever is closer to the day's, so a lasting price
+    change makes no outliers once three days have confirmed it. A side with fewer than three
+    days doesn't count. revenue_effect is what the day brought above its units at that price.
+    """
+    sales = _priced(days).where(F.col("product_id").isNotNull())
+    daily = sales.groupBy(*PRODUCT, "date").agg(F.sum("quantity").alias("units"), money_sum(F.col("sales_amount")).alias("sales"))
+    in_order = Window.partitionBy(*PRODUCT).orderBy("date")
+    # sums below a millionth are zero
+    priced = daily.where("sales > 0").withColumn("price", F.col("sales") / F.col("units")).select(
+        "*",
+        F.sort_array(F.collect_list("price").over(in_order.rowsBetween(-NEARBY_DAYS, -1))).alias("_before"),
+        F.sort_array(F.collect_list("price").over(in_order.rowsBetween(1, NEARBY_DAYS))).alias("_after"),
+    )
+
+    def median(prices: str) -> Column:
+        middle = F.expr(f"({prices}[(size({prices}) - 1) div 2] + {prices}[size({prices}) div 2]) / 2")
+        return F.when(F.size(prices) >= FEWEST_DAYS, middle)
+
+    def times_off(usual: str) -> Column:
+        return F.greatest(F.col("price") / F.col(usual), F.col(usual) / F.col("price"))
+
+    sides = priced.withColumns({"_before": median("_before"), "_after": median("_after")})
+    before_is_closer = F.col("_after").isNull() | (times_off("_before") <= times_off("_after"))
+    judged = sides.withColumn("usual_price", F.when(before_is_closer, F.col("_before")).otherwise(F.col("_after")))
+    return judged.where(times_off("usual_price") >= factor).select(
+        *PRODUCT, "date", "units", "price", "usual_price", (F.col("price") / F.col("usual_price")).alias("price_ratio"),
+        (F.col("sales") - F.col("usual_price") * F.col("units")).alias("revenue_effect"),
+    )
+
+
 def revenue_change_drivers(days: DataFrame, before: Column | None = None, after: Column | None = None) -> DataFrame:
     """Per category, how prices, units and a changed range of products moved revenue between two months.
 

@@ -651,6 +651,20 @@ SELECT s.product_id, s.category, s.date, quantity, unit_price, previous_date, pr
 FROM s JOIN o ON s.product_id IS NOT DISTINCT FROM o.product_id AND s.category IS NOT DISTINCT FROM o.category AND s.date = o.date
 """
 
+PRICE_OUTLIER_DAYS_SQL = f"""
+WITH {DAYS}, d AS (SELECT product_id, category, date, sum(quantity)::BIGINT AS units, sum(sales_amount) AS sales, sales / units AS price
+                   FROM days WHERE product_id IS NOT NULL AND date IS NOT NULL AND quantity > 0 AND sales_amount > 0 AND isfinite(sales_amount)
+                   GROUP BY ALL),
+m AS (SELECT *, CASE WHEN count(*) OVER b >= 3 THEN median(price) OVER b END AS before, CASE WHEN count(*) OVER a >= 3 THEN median(price) OVER a END AS after
+      FROM d WINDOW b AS (PARTITION BY product_id, category ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+                    a AS (PARTITION BY product_id, category ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)),
+u AS (SELECT *, CASE WHEN after IS NULL OR greatest(price / before, before / price) <= greatest(price / after, after / price)
+                     THEN before ELSE after END AS usual_price FROM m)
+SELECT product_id, category, date, units, price, usual_price, price / usual_price AS price_ratio,
+       sales - usual_price * units AS revenue_effect
+FROM u WHERE greatest(price / usual_price, usual_price / price) >= 1.5
+"""
+
 REVENUE_CHANGE_DRIVERS_SQL = f"""
 WITH {DAYS}, m AS (SELECT max(date)[:7] AS after, strftime(CAST(max(date)[:7] || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AS before FROM days),
 p AS (SELECT category, product_id, coalesce(sum(sales_amount) FILTER (date[:7] = before), 0) AS s0,

@@ -227,6 +227,10 @@ def sale_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.sale_price_changes(_days(spark, folder))
 
 
+def price_outlier_days(spark: SparkSession, folder: str, factor: float = 1.5) -> DataFrame:
+    return prices.price_outlier_days(_days(spark, folder), factor)
+
+
 def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return prices.revenue_change_drivers(_days(spark, folder))
 

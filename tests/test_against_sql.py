@@ -77,6 +77,7 @@ CASES = {
     "clean_sales_load": (feed_jobs.clean_sales_load, R.CLEAN_SALES_LOAD_SQL, False),
     "daily_refresh_job": (feed_jobs.daily_refresh_job, R.DAILY_REFRESH_SQL, False),
     "mistyped_product_ids": (S.mistyped_product_ids, R.MISTYPED_PRODUCT_IDS_SQL, False),
+    "price_outlier_days": (S.price_outlier_days, R.PRICE_OUTLIER_DAYS_SQL, False),
     "sale_price_changes": (S.sale_price_changes, R.SALE_PRICE_CHANGES_SQL, False),
     "revenue_change_drivers": (S.revenue_change_drivers, R.REVENUE_CHANGE_DRIVERS_SQL, False),
     "corrected_deliveries": (feed_jobs.corrected_deliveries, R.CORRECTED_DELIVERIES_SQL, False),
@@ -99,7 +100,7 @@ def test_matches_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("name", ["insights_report", "category_performance", "amount_box_stats", "csv_scan",
                                   "mistyped_product_ids", "sale_price_changes", "corrected_deliveries", "lost_sales_recovery",
-                                  "load_quarantine", "redelivered_files", "feed_file_summary", "revenue_pareto"])
+                                  "price_outlier_days", "load_quarantine", "redelivered_files", "feed_file_summary", "revenue_pareto"])
 def test_matches_sql_on_odd_rows(spark, name):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     import os

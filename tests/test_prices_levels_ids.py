@@ -27,6 +27,18 @@ def test_earlier_price_of_a_product(spark):
     assert sorted(r.unit_price for r in found if not r.previous_date) == [1.0, 2.0, 5.0]
 
 
+def test_days_far_off_the_usual_price(spark):
+    day = [f"2024-01-{d:02}" for d in range(1, 31)]
+    # a lasting change from 10 to 20, a day with a slipped decimal point, and a clearance day
+    rows = [("a", None, (20.0 if i >= 12 else 10.0) * 2, 2, d) for i, d in enumerate(day) if i not in (5, 25)]
+    rows += [("a", None, 100.0, 1, day[5]), ("a", None, 20.0, 4, day[25])]
+    rows += [("b", "x", price, 1, d) for price, d in zip((1.0, 1.0, 50.0), day)]  # too few days
+    rows += [("a", None, 5.0, 0, day[5]), ("a", None, -90.0, 1, day[5]), ("a", None, 5.0, 1, None)]
+    rows += [("c", "x", 1e-9, 1, d) for d in day]
+    found = sorted(map(tuple, prices.price_outlier_days(spark.createDataFrame(rows, SALES)).collect()), key=lambda r: r[2])
+    assert found == [("a", None, day[5], 1, 100.0, 10.0, 10.0, 90.0), ("a", None, day[25], 4, 5.0, 20.0, 0.25, -60.0)]
+
+
 def test_effects_add_up(spark):
     rows = [("a", "x", 10.0, 2, "2023-12-05"), ("a", "x", 18.0, 3, "2024-01-05"), ("b", "x", 7.0, 1, "2024-01-31"), ("c", "y", 4.0, 0, "2023-12-31")]
     df = spark.createDataFrame(rows + [("d", "z", 1.0, 1, "2023-11-30"), ("d", "z", 1.0, None, "2024-01-01")], SALES)
