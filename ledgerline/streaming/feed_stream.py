@@ -98,6 +98,8 @@ def clean_sales(lines: DataFrame, out: str, checkpoint: str, until_caught_up: bo
     and 128 bits of hashes of them, a few bytes for each. The other files' lines are appended
     to out/sales, or to out/quarantine with their problems; out/skipped_files lists the skipped
     files with their originals. Files have to land in the order of their arrival times.
+
+    A micro-batch's lines are read and parsed once, and kept until it has been written.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -105,12 +107,16 @@ def clean_sales(lines: DataFrame, out: str, checkpoint: str, until_caught_up: bo
             rows.write.mode("overwrite").parquet(f"{out}/{table}/batch={batch_id}")
             return batch.sparkSession.read.schema(rows.schema).parquet(f"{out}/{table}/batch={batch_id}")
 
+        # the text of a line is needed again only for the quarantine
+        lines = checked_lines(batch, also=("arrived_at",), every_line=True).select(
+            *INGEST_COLUMNS, "problems", F.when(F.col("problems") != "", F.col("line")).alias("line"),
+            F.xxhash64("line_no", "line").alias("content"),
+            F.xxhash64(F.lit("second"), "line", "line_no").alias("second_content"),
+        ).persist()
         content = ["lines", "content", "second_content"]
-        files = batch.groupBy("file_name").agg(
-            F.min("arrived_at").alias("arrived_at"),
-            F.count("line_no").alias("lines"),
-            F.bit_xor(F.xxhash64("line_no", "line")).alias("content"),
-            F.bit_xor(F.xxhash64(F.lit("second"), "line", "line_no")).alias("second_content"),
+        files = lines.groupBy("file_name").agg(
+            F.min("arrived_at").alias("arrived_at"), F.count("line_no").alias("lines"),
+            F.bit_xor("content").alias("content"), F.bit_xor("second_content").alias("second_content"),
         )
         files = write(files, "files")
         seen = batch.sparkSession.read.parquet(f"{out}/files").where(F.col("batch") <= batch_id)
@@ -118,11 +124,10 @@ def clean_sales(lines: DataFrame, out: str, checkpoint: str, until_caught_up: bo
         first = first.agg(F.min(F.struct("arrived_at", "file_name")).alias("first"))
         repeated = files.join(first, content).where(F.col("first.arrived_at") < F.col("arrived_at"))
         skipped = write(repeated.select("file_name", "arrived_at", F.col("first.file_name").alias("original_file")), "skipped_files")
-        kept = batch.join(skipped.select("file_name"), "file_name", "left_anti")
-        checked = checked_lines(kept, also=("arrived_at",)).persist()
-        write(checked.where("problems = ''").select(*INGEST_COLUMNS), "sales")
-        write(checked.where("problems != ''").select("file_name", "line_no", "line", "problems"), "quarantine")
-        checked.unpersist()
+        kept = lines.join(skipped.select("file_name"), "file_name", "left_anti")
+        write(kept.where("problems = ''").select(*INGEST_COLUMNS), "sales")
+        write(kept.where("problems != ''").select("file_name", "line_no", "line", "problems"), "quarantine")
+        lines.unpersist()
 
     return _append_batches(lines, checkpoint, until_caught_up, handle)
 

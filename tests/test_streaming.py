@@ -90,6 +90,29 @@ def test_repeated_deliveries_are_skipped_as_they_land(spark, folders):
     assert sorted((r.file_name, r.original_file) for r in out["skipped_files"]) == [("c", "a"), ("e", "a")]
 
 
+def test_clean_sales_read_each_landed_line_once(spark, folders):
+    land(spark, folders[0], [("a", "2024-01-01"), ("b", "2024-01-02")], [("a", 1, "2024-01-01"), ("a", "oops", "2024-01-01"), ("b", 2, "2024-01-01")])
+    run = feed_stream.clean_sales(feed_stream.landed_lines(spark, folders[0]), *folders[1:])
+    assert sum(progress["numInputRows"] for progress in run.recentProgress) == 5
+
+
+def test_headers_and_empty_lines_tell_deliveries_apart_but_are_no_sales(spark, folders):
+    sale = "p,c,1,1,2024-01-01"
+    # made up: b repeats a; c has another header, d no empty line, e a line without text, f no lines at all, g a sale twice
+    texts = {"a": [HEADER, sale, "", "\r"], "b": [HEADER, sale, "", "\r"], "c": ["sku", sale, "", "\r"], "d": [HEADER, sale, "\r"]}
+    texts |= {"e": [HEADER, sale, None, "\r"], "g": [HEADER, sale, sale, ",,,,"]}
+    lines = [(name, i + 1, text) for name, body in texts.items() for i, text in enumerate(body)] + [("f", None, None)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    arrived = "cast(concat('2024-01-', lpad(ascii(file_name) - 96, 2, '0')) as timestamp) as arrived_at"
+    table.selectExpr("file_name", arrived, "line_no", "line").coalesce(1).write.parquet(folders[0])
+    feed_stream.clean_sales(feed_stream.landed_lines(spark, folders[0]), *folders[1:])
+    out = {t: feed_stream.read_appended(spark, f"{folders[1]}/{t}").collect() for t in ("files", "sales", "quarantine", "skipped_files")}
+    assert {r.file_name: r.lines for r in out["files"]} == {name: len(body) for name, body in texts.items()} | {"f": 0}
+    assert sorted((r.file_name, r.line_no) for r in out["sales"]) == [("a", 2), ("c", 2), ("d", 2), ("e", 2), ("g", 2), ("g", 3)]
+    assert [(r.file_name, r.line_no, r.line, r.problems) for r in out["quarantine"]] == [("g", 4, ",,,,", "missing")]
+    assert [(r.file_name, r.original_file) for r in out["skipped_files"]] == [("b", "a")]
+
+
 def test_text_files_as_they_are_dropped(spark, folders, tmp_path):
     for name, text in (("one.csv", f"{HEADER}\np,c,5,1,2024-01-01\r\n"), ("two.csv", f"{HEADER}\n"), ("empty.csv", "")):
         (tmp_path / name).write_text(text, newline="")
