duplicate_records: count copies in tasks of bounded size

Symptom: duplicate_records spilled to disk, as every task that reads the sales gathered nearly all of its rows in memory to count copies, though few rows repeat.
Evidence: over 70 million rows (0.54 GB of Parquet) with 4 GB of memory for 8 tasks, it spilled 2460 MB, 1173 where rows are read and 1287 where their copies are added up; the fullest task held 461 MB and the tasks took 761 CPU seconds.
Fix: rows are dealt out by content before they are counted, over one task for every 400,000 rows. A first pass counts the rows, and finds rows with so many copies that they would crowd a task; those are still counted where they are read.
Effect: at 1 GB of input CPU 642 -> 335 s, shuffle 1.59 -> 1.78 GB, spill 1.18 -> 0.00 GB, read 0.46 -> 0.93 GB, longest task 43 -> 6 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2603 -> 1761 s, shuffle 9.56 -> 11.11 GB, spill 7.06 -> 0.00 GB, read 2.79 -> 5.57 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 584 -> 363 s, shuffle 1.54 -> 1.77 GB, spill 1.16 -> 0.00 GB, read 0.45 -> 0.91 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -19,13 +19,31 @@ from ledgerline.sources.schema import SALES_COLUMNS
 _TEXT_COLUMNS = ("product_id", "category", "date")
 
 
-def duplicate_records(df: DataFrame) -> DataFrame:
-    """Full rows (all five columns, nulls equal) that occur more than once, with copies."""
-    return (
-        df.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+#: Rows that a task counts copies of. In memory each takes about 170 bytes, many times what it takes in Parquet.
+ROWS_PER_TASK = 400_000
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+def duplicate_records(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Full rows (all five columns, nulls equal) that occur more than once, with copies.
+
+    Few rows repeat, so counting them where they are read would hold nearly the whole input in
+    memory and save little. They are dealt out by content first, over as many tasks as their
+    number asks for. Only where one row has so many copies that they would crowd a task, rows are
+    counted where they are read. A first pass over a thousand groups of rows tells both.
+    """
+    group = F.pmod(F.xxhash64(*SALES_COLUMNS), F.lit(1000))
+    sizes = dict(map(tuple, df.groupBy(group).count().collect()))
+    total = sum(sizes.values())
+    crowded = [g for g, rows in sizes.items() if rows > max(rows_per_task, total / 100)]
+    tasks = total // rows_per_task + 1
+    if not crowded:
+        return _repeated(df.repartition(tasks, *SALES_COLUMNS))
+    spread = df.where(~group.isin(crowded)).repartition(tasks, *SALES_COLUMNS)
+    return _repeated(spread).unionByName(_repeated(df.where(group.isin(crowded))))
 
 
 def column_null_profile(df: DataFrame) -> DataFrame:

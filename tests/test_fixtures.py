@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import distributions, ranking, reports, summaries
+from ledgerline.operators import distributions, quality, ranking, reports, summaries
 from ledgerline.sources.schema import SALES_SCHEMA
 
 SAMPLE = [
@@ -158,6 +158,19 @@ def test_box_whiskers_and_outliers(spark):
     assert k[11] == 2 and sum(k.values()) == 2
 
 
+@pytest.mark.parametrize("rows_per_task", [3, quality.ROWS_PER_TASK])
+def test_duplicate_records(spark, rows_per_task):
+    # made up: rows of nulls, a zero with and without a sign, rows that differ in a blank or in which column is null, a row that crowds the table
+    rows = [(None,) * 5] * 2 + [("P1", "c", 0.0, 1, "d"), ("P1", "c", -0.0, 1, "d")] + [("P1", "c", float("nan"), 1, "d")] * 2
+    rows += [("P2", "c", 1.0, 1, "d"), ("P2 ", "c", 1.0, 1, "d"), ("x", None, 1.0, 1, "d"), (None, "x", 1.0, 1, "d")]
+    rows += [("P3", "c", 1.0, None, "")] * 40 + SAMPLE
+    found = quality.duplicate_records(spark.createDataFrame(rows, SALES_SCHEMA).repartition(3), rows_per_task).collect()
+    assert sorted((str(r.product_id), str(r.sales_amount), r.copies) for r in found) == [
+        ("None", "None", 2), ("P1", "0.0", 2), ("P1", "nan", 2), ("P3", "1.0", 40),
+    ]
+    assert quality.duplicate_records(spark.createDataFrame([], SALES_SCHEMA), rows_per_task).collect() == []
+
+
 def test_empty_input(spark):
     empty = spark.createDataFrame([], SALES_SCHEMA)
     assert summaries.category_performance(empty).count() == 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.operators import quality
 from ledgerline.plans import feed_jobs, sales_jobs
+from ledgerline.sources.tables import read_sales
 
 
 def plan(df) -> str:
@@ -86,6 +88,14 @@ def test_day_filters_do_not_repeat_the_normalization(spark, sf001):
     assert p.count("regexp_replace") <= 2
 
 
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, sf001):
+    sales = read_sales(spark, sf001)
+    p = plan(quality.duplicate_records(sales, rows_per_task=sales.count() // 7))
+    dealt_out = p.index("Exchange hashpartitioning")
+    assert ", 8), REPARTITION_BY_NUM" in p[dealt_out:]
+    assert "HashAggregate" not in p[dealt_out:]  # no task gathers the different rows of all it reads
+
+
 def scans(df) -> int:
     return plan(df).split("== Initial Plan ==")[0].count("FileScan parquet")
 
