@@ -193,3 +193,12 @@ def test_days_have_few_files(spark, tmp_path):
     sinks.export_by_day(rows, str(tmp_path / "days"))
     assert all(len(list(day.glob("*.parquet"))) <= 2 for day in (tmp_path / "days").glob("date=*"))
     assert sinks.read_by_day(spark, str(tmp_path / "days")).count() == 5000
+
+
+def test_final_carriage_returns_and_empty_lines(spark):
+    # made up: lines that are null, empty or only carriage returns, and a last field that ends in one or two
+    texts = ["header", None, "", "\r", "\r\r", "a\r", "b\r\r", "\rc", "d"]
+    lines = spark.createDataFrame([("f", i + 1, text) for i, text in enumerate(texts)], "file_name string, line_no long, line string")
+    assert [(r.line_no, r.product_id) for r in scan_feed(lines).orderBy("line_no").collect()] == [
+        (5, "\r"), (6, "a"), (7, "b\r"), (8, "\rc"), (9, "d"),
+    ]

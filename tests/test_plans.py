@@ -88,6 +88,11 @@ def test_day_filters_do_not_repeat_the_normalization(spark, sf001):
     assert p.count("regexp_replace") <= 2
 
 
+def test_lines_take_the_carriage_return_pattern_only_if_they_end_in_one(spark, sf001):
+    p = plan(feed_jobs.csv_scan(spark, sf001))
+    assert p.count("regexp_replace(line") == 1 and "WHEN EndsWith(line" in p
+
+
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, sf001):
     sales = read_sales(spark, sf001)
     p = plan(quality.duplicate_records(sales, rows_per_task=sales.count() // 7))
